@@ -38,31 +38,44 @@ def latest_crawl_per_url(raw: DataFrame) -> DataFrame:
 
 
 def clean_rows(rows: DataFrame) -> DataFrame:
-    """Type and normalise raw crawl rows (one output row per input row)."""
-    ev = history_events(F.col("price_changes"))
-    pd = price_details(ev)
-    return rows.select(
-        "url",
-        tx.listing_id_from_url(F.col("url")).alias("listing_id"),
-        tx.clean_text(F.col("address")).alias("address"),
-        tx.parse_money(F.col("asking_price")).alias("asking_price"),
-        tx.first_int(F.col("beds")).alias("beds"),
-        tx.first_int(F.col("baths")).alias("baths"),
-        tx.capitalise_words(tx.clean_text(F.col("property_type"))).alias("property_type"),
-        valid_energy_rating(F.col("energy_rating")).alias("energy_rating"),
-        tx.eircode(tx.clean_text(F.col("eircode"))).alias("eircode"),
-        tx.parse_money(F.col("local_property_tax")).alias("local_property_tax"),
-        tx.clean_text(F.col("agency_name")).alias("agency_name"),
-        pd["sold_price"].alias("sold_price"),
-        pd["sold_date"].alias("sold_date"),
-        pd["asking_at_sale"].alias("asking_at_sale"),
-        pd["first_list_date"].alias("first_list_date"),
-        "crawled_at",
-    )
-
-
-def clean_listings(raw: DataFrame) -> DataFrame:
-    """Cleaned listings, one row per url (see :func:`clean_rows`)."""
+    """Type and normalise raw crawl rows (one output row per input row).
+
+    Only the outputs whose raw inputs are present are produced, so a caller
+    that reads a few raw columns gets the matching cleaned columns and the
+    scan stays pruned.
+    """
+    pd = price_details(history_events(F.col("price_changes")))
+    exprs = [
+        ("url", "url", F.col("url")),
+        ("listing_id", "url", tx.listing_id_from_url(F.col("url"))),
+        ("address", "address", tx.clean_text(F.col("address"))),
+        ("asking_price", "asking_price", tx.parse_money(F.col("asking_price"))),
+        ("beds", "beds", tx.first_int(F.col("beds"))),
+        ("baths", "baths", tx.first_int(F.col("baths"))),
+        ("property_type", "property_type", tx.capitalise_words(tx.clean_text(F.col("property_type")))),
+        ("energy_rating", "energy_rating", valid_energy_rating(F.col("energy_rating"))),
+        ("eircode", "eircode", tx.eircode(tx.clean_text(F.col("eircode")))),
+        ("local_property_tax", "local_property_tax", tx.parse_money(F.col("local_property_tax"))),
+        ("agency_name", "agency_name", tx.clean_text(F.col("agency_name"))),
+        ("sold_price", "price_changes", pd["sold_price"]),
+        ("sold_date", "price_changes", pd["sold_date"]),
+        ("asking_at_sale", "price_changes", pd["asking_at_sale"]),
+        ("first_list_date", "price_changes", pd["first_list_date"]),
+        ("crawled_at", "crawled_at", F.col("crawled_at")),
+    ]
+    present = set(rows.columns)
+    return rows.select(*[e.alias(name) for name, src, e in exprs if src in present])
+
+
+def clean_listings(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Cleaned listings, one row per url (see :func:`clean_rows`).
+
+    ``columns`` limits the raw columns read (url, crawled_at and crawl_file are
+    always kept for picking the latest crawl).
+    """
+    if columns is not None:
+        keep = list(dict.fromkeys(["url", "crawled_at", "crawl_file", *columns]))
+        raw = raw.select(*keep)
     return clean_rows(latest_crawl_per_url(raw))
 
 
