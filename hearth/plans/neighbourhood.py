@@ -18,13 +18,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from hearth.functions.categories import BER_CATEGORIES, KNOWN_PROPERTY_TYPES, ber_category
-from hearth.operators.radius import radius_join
+from hearth.operators.radius import PAIR_KEYS, radius_join
 from hearth.plans.listings import canonical_listings
 
 DEFAULT_AS_OF = dt.date(2025, 7, 1)
 RADII = (1, 3, 5)
 WINDOW_DAYS = (30, 90, 180)
 INCOME = 50000.0
+# Subjects per join task before a grid cell is split into salted sub-cells.
+MAX_SUBJECTS_PER_TASK = 20000
 
 NEIGHBOUR_COLUMNS = [
     "url", "latitude", "longitude", "sold_price", "sold_date", "asking_price", "first_list_date",
@@ -55,7 +57,13 @@ def listing_pairs(base: DataFrame, max_km: float, subject_cols=("url", "latitude
         nb = nb.where(neighbour_where)
     s = subj.select(*[F.col(c).alias(f"s_{c}") for c in cols])
     n = nb.select(*[F.col(c).alias(f"n_{c}") for c in base.columns])
-    return radius_join(s, n, max_km, "s_latitude", "s_longitude", "n_latitude", "n_longitude")
+    return radius_join(s, n, max_km, "s_latitude", "s_longitude", "n_latitude", "n_longitude",
+                       subject_id="s_url", max_per_task=MAX_SUBJECTS_PER_TASK)
+
+
+def by_subject(pairs: DataFrame, *extra: str):
+    """Group pairs per subject; the grid keys ride along so no new shuffle is needed."""
+    return pairs.groupBy(*PAIR_KEYS, "s_url", *extra)
 
 
 def _without_coords(base: DataFrame) -> DataFrame:
@@ -116,7 +124,7 @@ def window_metrics(base: DataFrame, as_of: dt.date = DEFAULT_AS_OF, radii=RADII,
                 F.avg(F.when(cond, _days_on_market())).alias(p + "avg_days_on_market"),
                 F.median(F.when(cond, _ppsqm_sold())).alias(p + "median_price_per_sqm"),
             ]
-    agg = _all_subjects(base, pairs.groupBy("s_url").agg(*aggs))
+    agg = _all_subjects(base, by_subject(pairs).agg(*aggs))
     metrics = ["median_sold_price", "avg_asking_price", "num_sold", "avg_days_on_market",
                "median_price_per_sqm"]
 
@@ -159,7 +167,7 @@ def profile_metrics(base: DataFrame, radii=RADII) -> DataFrame:
             F.avg(F.when(w, F.col("n_sold_price"))).alias(p + "avg_sold"),
             F.avg(F.when(w, F.col("n_asking_price"))).alias(p + "avg_asking"),
         ]
-    agg = pairs.groupBy("s_url").agg(*aggs)
+    agg = by_subject(pairs).agg(*aggs)
     items = []
     for r in radii:
         p = f"r{r}_"
@@ -197,7 +205,7 @@ def ber_mix(base: DataFrame, radii=RADII) -> DataFrame:
         aggs.append(F.count(F.when(w, F.lit(1))).alias(f"r{r}_all"))
         for c in BER_CATEGORIES:
             aggs.append(F.count(F.when(w & (F.col("cat") == c), F.lit(1))).alias(f"r{r}_{c}"))
-    agg = pairs.groupBy("s_url").agg(*aggs)
+    agg = by_subject(pairs).agg(*aggs)
     items = [F.struct(F.lit(r).alias("radius_km"), F.lit(c).alias("ber_category"),
                       F.col(f"r{r}_{c}").alias("n"), F.col(f"r{r}_all").alias("total"))
              for r in radii for c in BER_CATEGORIES]
@@ -218,11 +226,12 @@ def type_mix(base: DataFrame, radii=RADII) -> DataFrame:
     per type present, not the pairs.
     """
     pairs = listing_pairs(base, max(radii)).where(F.col("n_property_type").isNotNull())
-    per_radius = pairs.select("s_url", "n_property_type",
+    per_radius = pairs.select(*PAIR_KEYS, "s_url", "n_property_type",
                               F.explode(F.filter(F.array(*[F.lit(r) for r in radii]),
                                                  lambda r: F.col("km") <= r)).alias("radius_km"))
-    counts = per_radius.groupBy("s_url", "radius_km", "n_property_type").agg(F.count(F.lit(1)).alias("n"))
-    totals = F.sum("n").over(Window.partitionBy("s_url", "radius_km"))
+    counts = (per_radius.groupBy(*PAIR_KEYS, "s_url", "radius_km", "n_property_type")
+              .agg(F.count(F.lit(1)).alias("n")))
+    totals = F.sum("n").over(Window.partitionBy(*PAIR_KEYS, "s_url", "radius_km"))
     return counts.select(F.col("s_url").alias("url"), "radius_km",
                          F.col("n_property_type").alias("property_type"),
                          (F.col("n") * 100.0 / totals).alias("pct"))
@@ -257,7 +266,7 @@ def _price_feature_aggs(r: float, prefix: str) -> list[Column]:
 def price_features(base: DataFrame, radii=RADII) -> DataFrame:
     pairs = listing_pairs(base, max(radii))
     aggs = [a for r in radii for a in _price_feature_aggs(r, f"r{r}_")]
-    agg = pairs.groupBy("s_url").agg(*aggs)
+    agg = by_subject(pairs).agg(*aggs)
     items = [F.struct(F.lit(r).alias("radius_km"), *[F.col(f"r{r}_{m}").alias(m) for m in PRICE_FEATURES])
              for r in radii]
     found = _long_rows(agg, "s_url", items)
@@ -270,7 +279,7 @@ def price_features_wide(base: DataFrame, radii=RADII) -> DataFrame:
     """Neighbour price features as columns ``{feature}_within_{r}km``, one row per url."""
     pairs = listing_pairs(base, max(radii))
     aggs = [a for r in radii for a in _price_feature_aggs(r, f"r{r}_")]
-    agg = pairs.groupBy("s_url").agg(*aggs)
+    agg = by_subject(pairs).agg(*aggs)
     cols = [F.col(f"r{r}_{m}").alias(f"{m}_within_{r}km") for r in radii for m in PRICE_FEATURES]
     found = agg.select(F.col("s_url").alias("url"), *cols)
     missing = _without_coords(base).select("url", *[F.lit(None).cast("double").alias(f"{m}_within_{r}km")
@@ -288,7 +297,7 @@ def neighbour_price_features(spark: SparkSession, base_dir: str) -> DataFrame:
 def seasonal_counts(base: DataFrame, radius: float = 5) -> DataFrame:
     pairs = listing_pairs(base, radius, neighbour_where=F.col("sold_date").isNotNull())
     m = F.month(F.col("n_sold_date"))
-    agg = pairs.groupBy("s_url").agg(*[F.count(F.when(m == i, F.lit(1))).alias(f"m{i}") for i in range(1, 13)])
+    agg = by_subject(pairs).agg(*[F.count(F.when(m == i, F.lit(1))).alias(f"m{i}") for i in range(1, 13)])
     agg = _all_subjects(base, agg)
     items = [F.struct(F.lit(i).alias("month_number"),
                       F.coalesce(F.col(f"m{i}"), F.lit(0).cast("bigint")).alias("sales")) for i in range(1, 13)]
@@ -310,10 +319,10 @@ def velocity(base: DataFrame) -> DataFrame:
                           subject_where=_sold_subjects(), neighbour_where=_sold_subjects())
     since = F.col("n_sold_date") >= F.add_months(F.col("s_sold_date"), -6)
     monthly = (pairs.where(since)
-               .groupBy("s_url", F.date_trunc("month", F.col("n_sold_date")).alias("month"))
+               .groupBy(*PAIR_KEYS, "s_url", F.date_trunc("month", F.col("n_sold_date")).alias("month"))
                .agg(F.count(F.when(F.col("km") <= 3, F.lit(1))).alias("c3"),
                     F.count(F.lit(1)).alias("c5")))
-    per = monthly.groupBy("s_url").agg((F.sum("c3") / 6.0).alias("per_month_3km"),
+    per = monthly.groupBy(*PAIR_KEYS, "s_url").agg((F.sum("c3") / 6.0).alias("per_month_3km"),
                                        (F.sum("c5") / 6.0).alias("per_month_5km"),
                                        F.median("c5").alias("median_monthly_5km"))
     # every sold subject is its own neighbour inside its window, so each one has a row
@@ -338,7 +347,7 @@ def trend_change(base: DataFrame) -> DataFrame:
     s, d = F.col("s_sold_date"), F.col("n_sold_date")
     recent = F.avg(F.when(d >= F.date_sub(s, 30), F.col("n_sold_price")))
     earlier = F.avg(F.when((d >= F.date_sub(s, 210)) & (d < F.date_sub(s, 180)), F.col("n_sold_price")))
-    agg = pairs.groupBy("s_url").agg(recent.alias("recent_avg"), earlier.alias("earlier_avg"))
+    agg = by_subject(pairs).agg(recent.alias("recent_avg"), earlier.alias("earlier_avg"))
     return agg.select(F.col("s_url").alias("url"), "recent_avg", "earlier_avg",
                       _pct_change(F.col("recent_avg"), F.col("earlier_avg")).alias("pct_change"))
 
@@ -360,7 +369,7 @@ def trend_windows(base: DataFrame, radii=(3, 5), days=(30, 90)) -> DataFrame:
             prev = w & (d >= F.date_sub(s, 2 * n)) & (d < F.date_sub(s, n))
             aggs += [F.avg(F.when(rec, F.col("n_sold_price"))).alias(f"r{r}_d{n}_recent"),
                      F.avg(F.when(prev, F.col("n_sold_price"))).alias(f"r{r}_d{n}_prev")]
-    agg = pairs.groupBy("s_url").agg(*aggs)
+    agg = by_subject(pairs).agg(*aggs)
     items = []
     for r in radii:
         for n in days:
@@ -380,7 +389,7 @@ def activity(base: DataFrame, as_of: dt.date = DEFAULT_AS_OF, radius: float = 3)
     pairs = listing_pairs(base, radius, subject_cols=("url", "latitude", "longitude", "sold_date"))
     anchor = F.coalesce(F.col("s_sold_date"), F.lit(as_of))
     active = F.col("n_sold_price").isNull()
-    agg = pairs.groupBy("s_url").agg(
+    agg = by_subject(pairs).agg(
         F.count(F.when(active, F.lit(1))).alias("num_active"),
         F.median(F.when(active, F.col("n_asking_price"))).alias("median_active_asking"),
         F.count(F.when(F.col("n_first_list_date") >= F.date_sub(anchor, 30), F.lit(1))).alias("new_listings_30d"),
@@ -407,7 +416,7 @@ def overall_median(df: DataFrame, col: str) -> float | None:
 def benchmark_ratios(base: DataFrame) -> DataFrame:
     overall = overall_median(base, "sold_price")
     pairs = listing_pairs(base, 10, neighbour_where=F.col("sold_price").isNotNull())
-    agg = _all_subjects(base, pairs.groupBy("s_url").agg(
+    agg = _all_subjects(base, by_subject(pairs).agg(
         F.median(F.when(F.col("km") <= 3, F.col("n_sold_price"))).alias("median_3km"),
         F.median(F.col("n_sold_price")).alias("median_10km")))
     ov = F.lit(overall).cast("double")

@@ -17,15 +17,23 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
 def build_session(master: str = "local[*]", app: str = "hearth",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with the project defaults."""
+                  shuffle_partitions: int = 8, extra: dict | None = None,
+                  driver_memory: str = "16g") -> SparkSession:
+    """Create (or reuse) a session with the project defaults.
+
+    In local mode the driver JVM does all the work, so its heap is the memory
+    knob that matters; on a cluster it is set by the launcher instead.
+    """
     builder = SparkSession.builder.master(master).appName(app)
     conf = dict(DEFAULT_CONF)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if master.startswith("local"):
+        conf["spark.driver.memory"] = driver_memory
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
