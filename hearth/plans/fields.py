@@ -261,3 +261,195 @@ def url_lookup_by_address(spark: SparkSession, base_dir: str) -> DataFrame:
              .where(F.col("k").isNotNull()).groupBy("k").agg(F.min("myhome_link").alias("portal_link")))
     j = r.join(links, tx.address_key(F.col("address")) == F.col("k"), "left")
     return j.select("url", "crawled_at", F.coalesce(F.col("portal_link"), F.lit("")).alias("portal_link"))
+
+
+# ---------------------------------------------------------------- reference SQL
+#
+# DuckDB statements of the same results over the input tables; tests compare
+# them with the Spark plans above.
+
+from hearth.plans.listings import (CANONICAL_CTE_SQL, CLEANED_CTE_SQL, PRICE_EVENTS_CTE_SQL,  # noqa: E402
+                                   sql_address_key, sql_capitalise_words, sql_first_int,
+                                   sql_history_date, sql_money, sql_squash)
+
+MONEY_FIELDS_PARSE_SQL = f"""
+SELECT url, asking_price AS asking_price_text, {sql_money('asking_price')} AS asking_price,
+       local_property_tax AS local_property_tax_text, {sql_money('local_property_tax')} AS local_property_tax
+FROM raw_listings"""
+
+BEDS_BATHS_PARSE_SQL = f"""
+SELECT beds, baths, {sql_first_int('beds')} AS beds_count, {sql_first_int('baths')} AS baths_count
+FROM (SELECT DISTINCT beds, baths FROM raw_listings)"""
+
+HISTORY_DATE_PARSE_SQL = f"""
+WITH pieces AS (
+  SELECT trim(unnest(string_split(price_changes, ';'))) AS piece FROM raw_listings
+), texts AS (
+  SELECT DISTINCT trim(regexp_extract(piece, ',([^,]*)$', 1)) AS date_text
+  FROM pieces WHERE regexp_matches(piece, '^[^,]*,.*,[^,]*$')
+)
+SELECT date_text, {sql_history_date('date_text')} AS parsed_date,
+       strftime({sql_history_date('date_text')}, '%Y-%m-%dT00:00:00') AS iso_text
+FROM texts"""
+
+BER_SCALES_SQL = """
+WITH r AS (SELECT DISTINCT energy_rating, upper(trim(energy_rating)) AS r FROM raw_listings)
+SELECT energy_rating,
+       CAST(CASE r WHEN 'A1' THEN 15 WHEN 'A2' THEN 14 WHEN 'A3' THEN 13 WHEN 'B1' THEN 12 WHEN 'B2' THEN 11
+            WHEN 'B3' THEN 10 WHEN 'C1' THEN 9 WHEN 'C2' THEN 8 WHEN 'C3' THEN 7 WHEN 'D1' THEN 6
+            WHEN 'D2' THEN 5 WHEN 'E1' THEN 4 WHEN 'E2' THEN 3 WHEN 'F' THEN 2 WHEN 'G' THEN 1 END AS INTEGER)
+         AS scale15,
+       CAST(CASE r WHEN 'A' THEN 20 WHEN 'A1' THEN 19 WHEN 'A2' THEN 18 WHEN 'A3' THEN 17 WHEN 'B' THEN 16
+            WHEN 'B1' THEN 15 WHEN 'B2' THEN 14 WHEN 'B3' THEN 13 WHEN 'C' THEN 12 WHEN 'C1' THEN 11
+            WHEN 'C2' THEN 10 WHEN 'C3' THEN 9 WHEN 'D' THEN 8 WHEN 'D1' THEN 7 WHEN 'D2' THEN 6
+            WHEN 'E' THEN 5 WHEN 'E1' THEN 4 WHEN 'E2' THEN 3 WHEN 'F' THEN 2 WHEN 'G' THEN 1 END AS INTEGER)
+         AS scale20,
+       CASE WHEN left(r, 1) IN ('A', 'B', 'C', 'D', 'E', 'F', 'G') THEN left(r, 1) ELSE 'Unknown' END AS category,
+       CAST(CASE left(r, 1) WHEN 'A' THEN 7 WHEN 'B' THEN 6 WHEN 'C' THEN 5 WHEN 'D' THEN 4 WHEN 'E' THEN 3
+            WHEN 'F' THEN 2 WHEN 'G' THEN 1 ELSE 4 END AS INTEGER) AS letters7
+FROM r"""
+
+PROPERTY_TYPE_NORMALISE_SQL = f"""
+WITH t AS (SELECT DISTINCT property_type, lower(trim(property_type)) AS t FROM raw_listings)
+SELECT property_type, {sql_capitalise_words('t')} AS display,
+       CASE WHEN t IS NULL OR t = '' THEN 'Unknown'
+            WHEN t IN ('apartment', 'studio', 'duplex') THEN 'Apartment'
+            WHEN t IN ('semi-d', 'terrace', 'detached', 'end of terrace', 'bungalow', 'townhouse') THEN 'House'
+            ELSE 'Other' END AS type_group
+FROM t"""
+
+LISTING_SLUG_SQL = """
+SELECT address, regexp_replace(lower(trim(address)), '[^\\p{L}\\p{N}_-]', '-', 'g') AS slug
+FROM (SELECT DISTINCT address FROM raw_listings WHERE address IS NOT NULL)"""
+
+_SQL_AREA = ("(CASE WHEN regexp_full_match(trim(replace(myhome_floor_area_value, ',', '')), "
+             "'[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)') "
+             "THEN CAST(trim(replace(myhome_floor_area_value, ',', '')) AS DOUBLE) END"
+             f" * CASE WHEN lower(myhome_floor_area_unit) LIKE '%ft%' THEN {SQFT_TO_SQM} ELSE 1 END)")
+
+PRICE_PER_SQM_UNITS_SQL = f"""
+WITH m AS (
+  SELECT myhome_link, {sql_money("regexp_replace(myhome_asking_price, '^\\s*AMV:', '')")} AS price,
+         {_SQL_AREA} AS area_sqm
+  FROM listing_metadata
+)
+SELECT myhome_link, price, area_sqm, round(price / NULLIF(area_sqm, 0), 2) AS ppsqm FROM m"""
+
+
+def _sql_pattern(event: str, group: int) -> str:
+    with_day = f"{event}, €([0-9,]+), [A-Za-z]{{3}} ([A-Za-z]{{3}} [0-9]{{2}} [0-9]{{4}})"
+    no_day = f"{event}, €([0-9,]+), ([A-Za-z]{{3}} [0-9]{{2}} [0-9]{{4}})"
+    return (f"(CASE WHEN regexp_matches(price_changes, '{with_day}') "
+            f"THEN regexp_extract(price_changes, '{with_day}', {group}) "
+            f"WHEN regexp_matches(price_changes, '{no_day}') "
+            f"THEN regexp_extract(price_changes, '{no_day}', {group}) END)")
+
+
+def _sql_pattern_price(event: str) -> str:
+    return f"TRY_CAST(NULLIF(replace({_sql_pattern(event, 1)}, ',', ''), '') AS DOUBLE)"
+
+
+def _sql_pattern_date(event: str) -> str:
+    return f"CAST(try_strptime({_sql_pattern(event, 2)}, '%b %d %Y') AS DATE)"
+
+
+SALE_INFO_REGEX_SQL = f"""
+SELECT price_changes, {_sql_pattern_price('Sold')} AS sale_price, {_sql_pattern_date('Sold')} AS sale_date,
+       {_sql_pattern_price('Created')} AS first_list_price, {_sql_pattern_date('Created')} AS first_list_date
+FROM (SELECT DISTINCT price_changes FROM raw_listings WHERE price_changes IS NOT NULL)"""
+
+FIRST_LIST_BACKFILL_SQL = "WITH " + CLEANED_CTE_SQL + """
+SELECT url,
+       CAST(coalesce(first_list_date, sold_date - INTERVAL 30 DAY, DATE '2025-07-01' - INTERVAL 30 DAY) AS DATE)
+         AS filled_first_list_date,
+       first_list_date IS NULL AS was_filled
+FROM cleaned"""
+
+LISTING_RATIOS_SQL = "WITH " + CANONICAL_CTE_SQL + """
+SELECT url,
+       CASE WHEN beds > 0 THEN coalesce(sold_price, asking_price) / beds END AS price_per_bedroom,
+       CASE WHEN baths > 0 THEN coalesce(sold_price, asking_price) / baths END AS price_per_bathroom,
+       CASE WHEN floor_area_sqm > 0 THEN coalesce(sold_price, asking_price) / floor_area_sqm END AS price_per_sqm,
+       CASE WHEN beds > 0 THEN floor_area_sqm / beds END AS floor_area_per_bedroom,
+       CASE WHEN baths > 0 THEN floor_area_sqm / baths END AS floor_area_per_bathroom
+FROM canonical"""
+
+
+def _sql_count_band(x: str) -> str:
+    return (f"CASE WHEN {x} IS NULL THEN 'Unknown' WHEN {x} <= 1 THEN '1 or less' WHEN {x} = 2 THEN '2' "
+            f"WHEN {x} = 3 THEN '3' ELSE '4 or more' END")
+
+
+CATEGORY_BANDS_SQL = "WITH " + CANONICAL_CTE_SQL + f"""
+SELECT url, {_sql_count_band('beds')} AS bed_band, {_sql_count_band('baths')} AS bath_band,
+       CASE WHEN floor_area_sqm IS NULL THEN 'Unknown' WHEN floor_area_sqm < 50 THEN 'Small'
+            WHEN floor_area_sqm < 100 THEN 'Medium' ELSE 'Large' END AS size_band
+FROM canonical"""
+
+
+def sql_haversine(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
+    """SQL: haversine distance in km, earth radius 6371."""
+    return (f"(2 * 6371 * asin(sqrt(pow(sin(radians({lat2} - {lat1}) / 2), 2) + cos(radians({lat1})) "
+            f"* cos(radians({lat2})) * pow(sin(radians({lon2} - {lon1}) / 2), 2))))")
+
+
+DISTANCE_TO_CITY_CENTRE_SQL = "WITH " + CANONICAL_CTE_SQL + f"""
+SELECT url, {sql_haversine('latitude', 'longitude', '53.3498053', '-6.2603097')} AS km FROM canonical"""
+
+AGENCY_PERFORMANCE_SQL = "WITH " + CLEANED_CTE_SQL + f"""
+SELECT lower({sql_squash('agency_name')}) AS agency_key, count(*) AS num_listings,
+       avg(sold_date - first_list_date) AS avg_selling_days,
+       100.0 * count(sold_price) / count(*) AS success_rate
+FROM cleaned WHERE agency_name IS NOT NULL GROUP BY 1"""
+
+PRICE_ADJUSTMENT_METRICS_SQL = "WITH " + PRICE_EVENTS_CTE_SQL + """,
+per_url AS (
+  SELECT url,
+         arg_max(price, pos) FILTER (WHERE change = 'Created') AS created,
+         count(*) FILTER (WHERE change IN ('Price Drop', 'Price Increase')) AS num_changes,
+         arg_min(price, pos) FILTER (WHERE NOT lower(change) LIKE 'sold%') AS newest_price
+  FROM events GROUP BY url
+)
+SELECT p.url, p.num_changes,
+       (p.newest_price - NULLIF(p.created, 0)) / NULLIF(p.created, 0) * 100 AS total_pct,
+       avg((e.price - NULLIF(p.created, 0)) / NULLIF(p.created, 0) * 100) AS avg_pct
+FROM per_url p JOIN events e ON p.url = e.url
+GROUP BY p.url, p.num_changes, p.newest_price, p.created"""
+
+PRICE_CHANGE_GAPS_SQL = "WITH " + PRICE_EVENTS_CTE_SQL + """,
+gaps AS (
+  SELECT url, event_date - lag(event_date) OVER (PARTITION BY url ORDER BY event_date, pos DESC) AS gap
+  FROM events WHERE event_date IS NOT NULL
+)
+SELECT url, count(gap) AS num_gaps, avg(gap) AS avg_gap_days, CAST(max(gap) AS INTEGER) AS max_gap_days
+FROM gaps GROUP BY url HAVING count(gap) >= 1"""
+
+MONTHLY_SALES_VOLUME_SQL = "WITH " + CLEANED_CTE_SQL + """,
+sold AS (
+  SELECT lower(trim(regexp_extract(address, '([^,]*)$', 1))) AS town,
+         CAST(date_trunc('month', sold_date) AS DATE) AS month, sold_price
+  FROM cleaned WHERE sold_date IS NOT NULL AND address IS NOT NULL
+),
+spans AS (SELECT town, min(month) AS lo, max(month) AS hi FROM sold GROUP BY town),
+months AS (
+  SELECT town, CAST(unnest(generate_series(lo, hi, INTERVAL 1 MONTH)) AS DATE) AS month FROM spans
+)
+SELECT m.town, m.month, count(s.town) AS sales, avg(s.sold_price) AS avg_sold_price
+FROM months m LEFT JOIN sold s ON m.town = s.town AND m.month = s.month
+GROUP BY m.town, m.month"""
+
+DISTINCT_ADDRESSES_SQL = f"""
+WITH r AS (
+  SELECT {sql_address_key('address')} AS address_key, url, crawled_at, price_changes FROM raw_listings
+), k AS (SELECT * FROM r WHERE address_key IS NOT NULL AND address_key <> '')
+SELECT address_key, arg_min(url, (crawled_at, url, price_changes IS NOT NULL, price_changes)) AS url,
+       min(crawled_at) AS crawled_at, count(DISTINCT url) AS urls
+FROM k GROUP BY address_key"""
+
+URL_LOOKUP_BY_ADDRESS_SQL = f"""
+WITH links AS (
+  SELECT {sql_address_key('myhome_address')} AS k, min(myhome_link) AS portal_link
+  FROM listing_metadata WHERE myhome_address IS NOT NULL GROUP BY 1
+)
+SELECT r.url, r.crawled_at, coalesce(l.portal_link, '') AS portal_link
+FROM raw_listings r LEFT JOIN links l ON {sql_address_key('r.address')} = l.k"""

@@ -221,3 +221,182 @@ def geocode_join(spark: SparkSession, base_dir: str) -> DataFrame:
     return (keyed.join(g, "address_key", "left")
             .select("url", F.col("geo_latitude").alias("latitude"),
                     F.col("geo_longitude").alias("longitude"), "match_level"))
+
+
+# ---------------------------------------------------------------- reference SQL
+#
+# The same results stated in DuckDB SQL over the input tables (registered as
+# views under their table names). Tests run these and compare them with the
+# Spark plans above; they are written from the job definitions, not from the
+# Spark code, so that the two derivations check each other.
+
+def sql_squash(x: str) -> str:
+    """SQL: trimmed text with inner white space collapsed."""
+    return f"trim(regexp_replace({x}, '\\s+', ' ', 'g'))"
+
+
+def sql_clean_text(x: str) -> str:
+    """SQL: squashed text, with '', '--' and 'N/A' as NULL."""
+    s = sql_squash(x)
+    return f"(CASE WHEN {s} IN ('', '--', 'N/A') THEN NULL ELSE {s} END)"
+
+
+def sql_money(x: str) -> str:
+    """SQL: '€', ',' and white space removed; digits with at most one '.' as a number."""
+    s = f"regexp_replace({x}, '[€,\\s]', '', 'g')"
+    return (f"(CASE WHEN regexp_full_match({s}, '[0-9]*\\.?[0-9]*') AND regexp_matches({s}, '[0-9]') "
+            f"THEN CAST({s} AS DOUBLE) END)")
+
+
+def sql_first_int(x: str) -> str:
+    """SQL: first run of ASCII digits as an integer."""
+    return f"TRY_CAST(NULLIF(regexp_extract({x}, '[0-9]+', 0), '') AS INTEGER)"
+
+
+def sql_history_date(x: str) -> str:
+    """SQL: 'Ddd Mmm d yyyy' or 'Mmm d yyyy' to a date, else NULL."""
+    s = f"regexp_replace(trim({x}), '^(?i)(mon|tue|wed|thu|fri|sat|sun)\\s+', '')"
+    return (f"(CASE WHEN regexp_full_match({s}, '[A-Za-z]{{3}} [0-9]{{1,2}} [0-9]{{4}}') "
+            f"THEN CAST(try_strptime({s}, '%b %d %Y') AS DATE) END)")
+
+
+def sql_address_key(x: str) -> str:
+    """SQL: lower case, trimmed, white space collapsed, no space before a comma."""
+    return f"trim(lower(replace(regexp_replace({x}, '\\s+', ' ', 'g'), ' ,', ',')))"
+
+
+def sql_capitalise_words(x: str) -> str:
+    """SQL: lower-cased, each word split at spaces and hyphens capitalised."""
+    w = (f"list_transform(string_split(lower({x}), ' '), lambda w: array_to_string("
+         f"list_transform(string_split(w, '-'), lambda p: upper(left(p, 1)) || substr(p, 2)), '-'))")
+    return f"array_to_string({w}, ' ')"
+
+
+# Latest crawl row per url (ties: greatest crawl_file).
+LATEST_CRAWL_CTE_SQL = """
+latest AS (
+  SELECT * EXCLUDE (rn_) FROM (
+    SELECT *, row_number() OVER (PARTITION BY url ORDER BY crawled_at DESC, crawl_file DESC) AS rn_
+    FROM raw_listings) WHERE rn_ = 1
+)"""
+
+# Price-history entries of the latest crawl, one row per non-empty piece.
+PRICE_EVENTS_CTE_SQL = LATEST_CRAWL_CTE_SQL + f""",
+history_split AS (
+  SELECT url, trim(unnest(string_split(price_changes, ';'))) AS piece,
+         generate_subscripts(string_split(price_changes, ';'), 1) AS k
+  FROM latest WHERE price_changes IS NOT NULL
+),
+events AS (
+  SELECT url,
+         CAST(row_number() OVER (PARTITION BY url ORDER BY k) - 1 AS INTEGER) AS pos,
+         trim(regexp_extract(piece, '^([^,]*)', 1)) AS change,
+         CASE WHEN regexp_matches(piece, '^[^,]*,.*,[^,]*$')
+              THEN {sql_money("regexp_extract(piece, '^[^,]*,(.*),[^,]*$', 1)")} END AS price,
+         CASE WHEN regexp_matches(piece, '^[^,]*,.*,[^,]*$')
+              THEN {sql_history_date("regexp_extract(piece, ',([^,]*)$', 1)")} END AS event_date
+  FROM history_split WHERE piece <> ''
+)"""
+
+# Sale facts per url from its events.
+PRICE_DETAILS_CTE_SQL = PRICE_EVENTS_CTE_SQL + """,
+sold_pos AS (
+  SELECT url, min(pos) FILTER (WHERE lower(change) LIKE 'sold%') AS sp FROM events GROUP BY url
+),
+details AS (
+  SELECT l.url,
+         max(e.price) FILTER (WHERE e.pos = s.sp) AS sold_price,
+         max(e.event_date) FILTER (WHERE e.pos = s.sp) AS sold_date,
+         arg_min(e.price, e.pos) FILTER (WHERE e.pos > s.sp
+             AND e.change IN ('Sale Agreed', 'Price Drop', 'Created')) AS asking_at_sale,
+         min(e.event_date) FILTER (WHERE s.sp IS NULL OR e.pos <= s.sp) AS first_list_date
+  FROM latest l LEFT JOIN sold_pos s ON l.url = s.url LEFT JOIN events e ON l.url = e.url
+  GROUP BY l.url
+)"""
+
+_SQL_RATINGS = ", ".join(f"'{r}'" for r in [
+    "A1", "A2", "A3", "B1", "B2", "B3", "C1", "C2", "C3", "D1", "D2", "E1", "E2", "F", "G",
+    "A", "B", "C", "D", "E"])
+_SQL_EIR = f"upper(regexp_replace({sql_clean_text('l.eircode')}, '\\s+', '', 'g'))"
+
+# Cleaned listings, one row per url.
+CLEANED_CTE_SQL = PRICE_DETAILS_CTE_SQL + f""",
+cleaned AS (
+  SELECT l.url,
+         TRY_CAST(NULLIF(regexp_extract(l.url, '/([0-9]+)$', 1), '') AS BIGINT) AS listing_id,
+         {sql_clean_text('l.address')} AS address,
+         {sql_money('l.asking_price')} AS asking_price,
+         {sql_first_int('l.beds')} AS beds,
+         {sql_first_int('l.baths')} AS baths,
+         {sql_capitalise_words(sql_clean_text('l.property_type'))} AS property_type,
+         CASE WHEN upper(trim(l.energy_rating)) IN ({_SQL_RATINGS}) THEN upper(trim(l.energy_rating)) END
+             AS energy_rating,
+         CASE WHEN length({_SQL_EIR}) = 7 THEN substr({_SQL_EIR}, 1, 3) || ' ' || substr({_SQL_EIR}, 4) END
+             AS eircode,
+         {sql_money('l.local_property_tax')} AS local_property_tax,
+         {sql_clean_text('l.agency_name')} AS agency_name,
+         d.sold_price, d.sold_date, d.asking_at_sale, d.first_list_date, l.crawled_at
+  FROM latest l JOIN details d ON l.url = d.url
+)"""
+
+# Canonical listings: cleaned rows with metadata, geocodes, floor area and price per m².
+CANONICAL_CTE_SQL = CLEANED_CTE_SQL + f""",
+meta AS (
+  SELECT * EXCLUDE (rn_) FROM (
+    SELECT {sql_address_key('myhome_address')} AS akey, myhome_link, myhome_latitude, myhome_longitude,
+           myhome_floor_area_value, myhome_floor_area_unit,
+           row_number() OVER (PARTITION BY {sql_address_key('myhome_address')}
+                              ORDER BY enriched_at DESC, myhome_link ASC NULLS LAST) AS rn_
+    FROM listing_metadata WHERE myhome_address IS NOT NULL) WHERE rn_ = 1
+),
+geo AS (
+  SELECT * EXCLUDE (rn_) FROM (
+    SELECT {sql_address_key('query_address')} AS akey, latitude AS g_lat, longitude AS g_lon, match_level,
+           row_number() OVER (PARTITION BY {sql_address_key('query_address')}
+                              ORDER BY geocoded_at DESC, geocode_id DESC) AS rn_
+    FROM geocode_lookup
+    WHERE latitude IS NOT NULL AND longitude IS NOT NULL AND match_level <> 'none') WHERE rn_ = 1
+),
+canonical_raw AS (
+  SELECT c.*, m.myhome_link,
+         CASE WHEN m.myhome_latitude IS NOT NULL AND m.myhome_longitude IS NOT NULL
+                   AND NOT (m.myhome_latitude = 0 AND m.myhome_longitude = 0)
+                   AND m.myhome_latitude BETWEEN 51 AND 56 AND m.myhome_longitude BETWEEN -11 AND -5
+              THEN m.myhome_latitude ELSE g.g_lat END AS latitude,
+         CASE WHEN m.myhome_latitude IS NOT NULL AND m.myhome_longitude IS NOT NULL
+                   AND NOT (m.myhome_latitude = 0 AND m.myhome_longitude = 0)
+                   AND m.myhome_latitude BETWEEN 51 AND 56 AND m.myhome_longitude BETWEEN -11 AND -5
+              THEN m.myhome_longitude ELSE g.g_lon END AS longitude,
+         TRY_CAST(trim(replace(m.myhome_floor_area_value, ',', '')) AS DOUBLE)
+           * CASE WHEN lower(m.myhome_floor_area_unit) LIKE '%ft%' THEN {SQFT_TO_SQM} ELSE 1 END AS area_
+  FROM cleaned c
+  LEFT JOIN meta m ON {sql_address_key('c.address')} = m.akey
+  LEFT JOIN geo g ON {sql_address_key('c.address')} = g.akey
+),
+canonical AS (
+  SELECT * EXCLUDE (area_), NULLIF(area_, 0) AS floor_area_sqm,
+         round(coalesce(sold_price, asking_price) / NULLIF(area_, 0), 2) AS price_per_square_meter
+  FROM canonical_raw
+)"""
+
+LISTING_INGEST_CLEAN_SQL = "WITH " + CLEANED_CTE_SQL + f"\nSELECT {', '.join(CLEAN_COLUMNS)} FROM cleaned"
+
+PRICE_HISTORY_EVENTS_SQL = "WITH " + PRICE_EVENTS_CTE_SQL + "\nSELECT url, pos, change, price, event_date FROM events"
+
+PRICE_DETAILS_SQL = ("WITH " + PRICE_DETAILS_CTE_SQL
+                     + "\nSELECT url, sold_price, sold_date, asking_at_sale, first_list_date FROM details")
+
+LISTING_ENRICH_LOAD_SQL = "WITH " + CANONICAL_CTE_SQL + f"\nSELECT {', '.join(ENRICH_COLUMNS)} FROM canonical"
+
+GEOCODE_JOIN_SQL = "WITH " + CLEANED_CTE_SQL + f""",
+geo_q AS (
+  SELECT * EXCLUDE (rn_) FROM (
+    SELECT regexp_replace({sql_address_key('query_address')}, ',\\s*ireland$', '') AS akey,
+           latitude, longitude, match_level,
+           row_number() OVER (PARTITION BY regexp_replace({sql_address_key('query_address')}, ',\\s*ireland$', '')
+                              ORDER BY geocoded_at DESC, geocode_id DESC) AS rn_
+    FROM geocode_lookup
+    WHERE latitude IS NOT NULL AND longitude IS NOT NULL AND match_level <> 'none') WHERE rn_ = 1
+)
+SELECT c.url, g.latitude, g.longitude, g.match_level
+FROM cleaned c LEFT JOIN geo_q g ON {sql_address_key('c.address')} = g.akey"""
