@@ -209,3 +209,84 @@ def approx_town_price_quantiles(spark: SparkSession, base_dir: str) -> DataFrame
     v = v.select(tx.town_of(F.col("address")).alias("town"), "sold_price")
     return approx_quantiles(v, "town", "sold_price", [round(0.1 * i, 1) for i in range(1, 10)]) \
         .select("town", "q", F.col("value").cast("double").alias("value"), "n")
+
+
+# ---------------------------------------------------------------- reference SQL
+#
+# DuckDB statements of the same results over the input tables; tests compare
+# them with the Spark plans above.
+
+from hearth.plans.listings import CANONICAL_CTE_SQL, CLEANED_CTE_SQL  # noqa: E402
+from hearth.sources.tables import RAW_LISTING_COLUMNS  # noqa: E402
+
+TABLE_PROFILE_SQL = "WITH " + CANONICAL_CTE_SQL + ",\nlong AS (\n" + "\n  UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, CAST({c} AS DOUBLE) AS v FROM canonical" for c in PROFILE_COLUMNS) + """
+)
+SELECT column_name, count(v) AS non_null, avg(v) AS mean, quantile_cont(v, 0.5) AS median,
+       quantile_cont(v, 0.25) AS p25, quantile_cont(v, 0.75) AS p75, min(v) AS min, max(v) AS max,
+       stddev_samp(v) AS stddev
+FROM long GROUP BY column_name"""
+
+NULL_COUNTS_SQL = "\nUNION ALL\n".join(
+    [f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS nulls, "
+     f"count(*) FILTER (WHERE trim({c}) IN ('', '--', 'N/A')) AS blank_or_marker, "
+     f"count(*) FILTER (WHERE {c} IS NULL) + count(*) FILTER (WHERE trim({c}) IN ('', '--', 'N/A')) AS missing "
+     f"FROM raw_listings" for c in RAW_LISTING_COLUMNS]
+    + ["SELECT 'crawled_at', count(*) FILTER (WHERE crawled_at IS NULL), 0, "
+       "count(*) FILTER (WHERE crawled_at IS NULL) FROM raw_listings"])
+
+PRICE_HISTOGRAM_SQL = "WITH " + CLEANED_CTE_SQL + """,
+v AS (SELECT sold_price AS x FROM cleaned WHERE sold_price IS NOT NULL),
+span AS (SELECT min(x) AS lo, max(x) AS hi, (max(x) - min(x)) / 20 AS w FROM v),
+bins AS (
+  SELECT CAST(i AS INTEGER) AS bin, lo + (i - 1) * w AS lower, lo + i * w AS upper, lo, hi, w
+  FROM span, range(1, 21) t(i)
+)
+SELECT b.bin, b.lower, b.upper,
+       count(v.x) FILTER (WHERE (b.w = 0 AND b.bin = 1)
+                         OR (b.w > 0 AND v.x >= b.lower AND (v.x < b.upper OR (b.bin = 20 AND v.x = b.hi))))
+         AS count
+FROM bins b, v GROUP BY b.bin, b.lower, b.upper"""
+
+BOX_SUMMARY_SQL = "WITH " + CLEANED_CTE_SQL + """,
+v AS (SELECT property_type, sold_price FROM cleaned WHERE sold_price IS NOT NULL)
+SELECT property_type, count(*) AS n, min(sold_price) AS min, quantile_cont(sold_price, 0.25) AS q1,
+       quantile_cont(sold_price, 0.5) AS median, quantile_cont(sold_price, 0.75) AS q3, max(sold_price) AS max
+FROM v GROUP BY property_type
+UNION ALL
+SELECT 'ALL', count(*), min(sold_price), quantile_cont(sold_price, 0.25), quantile_cont(sold_price, 0.5),
+       quantile_cont(sold_price, 0.75), max(sold_price)
+FROM v"""
+
+FEATURE_CORRELATIONS_SQL = "WITH " + CANONICAL_CTE_SQL + "\n" + "\nUNION ALL\n".join(
+    f"""SELECT '{a}' AS column_a, '{b}' AS column_b,
+       count(*) FILTER (WHERE {a} IS NOT NULL AND {b} IS NOT NULL) AS n,
+       CASE WHEN count(*) FILTER (WHERE {a} IS NOT NULL AND {b} IS NOT NULL) >= 2
+             AND var_samp(CASE WHEN {b} IS NOT NULL THEN CAST({a} AS DOUBLE) END) > 0
+             AND var_samp(CASE WHEN {a} IS NOT NULL THEN CAST({b} AS DOUBLE) END) > 0
+            THEN corr(CAST({a} AS DOUBLE), CAST({b} AS DOUBLE)) END AS correlation
+FROM canonical""" for a in CORRELATION_COLUMNS for b in CORRELATION_COLUMNS)
+
+VALUE_COUNTS_SQL = "WITH " + CLEANED_CTE_SQL + """
+SELECT 'property_type' AS dimension, property_type AS value, count(*) AS count FROM cleaned GROUP BY 2
+UNION ALL
+SELECT 'ber_category', CASE WHEN left(upper(trim(energy_rating)), 1) IN ('A', 'B', 'C', 'D', 'E', 'F', 'G')
+                            THEN left(upper(trim(energy_rating)), 1) ELSE 'Unknown' END, count(*)
+FROM cleaned GROUP BY 2"""
+
+TOP_PRICED_LISTINGS_SQL = "WITH " + CLEANED_CTE_SQL + """
+SELECT CAST(row_number() OVER (ORDER BY sold_price DESC, url) AS INTEGER) AS rank, url, address, sold_price,
+       sold_date, property_type
+FROM cleaned WHERE sold_price IS NOT NULL
+ORDER BY sold_price DESC, url LIMIT 20"""
+
+SPARSE_COLUMN_REPORT_SQL = "WITH " + CANONICAL_CTE_SQL + "\n" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, 1 - count({c}) / count(*) AS null_fraction, count({c}) = 0 AS all_null, "
+    f"1 - count({c}) / count(*) <= 0.5 AND count({c}) > 0 AS kept FROM canonical"
+    for c in MODEL_INPUT_COLUMNS)
+
+MEDIAN_IMPUTATION_SQL = "WITH " + CANONICAL_CTE_SQL + ",\nmed AS (SELECT " + ", ".join(
+    f"coalesce(median(CAST({c} AS DOUBLE)), 0) AS m_{c}" for c in IMPUTE_NUMERIC) + " FROM canonical)\nSELECT url, " + \
+    ", ".join(f"coalesce(CAST({c} AS DOUBLE), m_{c}) AS {c}" for c in IMPUTE_NUMERIC) + \
+    ", coalesce(property_type, 'Unknown') AS property_type, coalesce(energy_rating, 'Unknown') AS energy_rating, " \
+    "sold_price FROM canonical, med"
