@@ -432,3 +432,153 @@ def benchmark_ratios(base: DataFrame) -> DataFrame:
 def price_benchmark_ratios(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per listing: median sale price within 3 and 10 km vs each other and the whole market."""
     return benchmark_ratios(neighbour_base(spark, base_dir))
+
+
+# ---------------------------------------------------------------- reference SQL
+#
+# DuckDB statements of the same results, with the neighbour pairs found by
+# brute force (a latitude band and the exact distance), independent of the
+# grid join above. Tests compare them with the Spark plans.
+
+from hearth.plans.fields import sql_haversine  # noqa: E402
+from hearth.plans.listings import CANONICAL_CTE_SQL  # noqa: E402
+
+
+def _pairs_cte(max_km: float) -> str:
+    d = sql_haversine("s.latitude", "s.longitude", "n.latitude", "n.longitude")
+    return CANONICAL_CTE_SQL + f""",
+geo_base AS (SELECT * FROM canonical WHERE latitude IS NOT NULL AND longitude IS NOT NULL),
+pairs AS (
+  SELECT * FROM (
+    SELECT s.url AS s_url, s.sold_date AS s_sold_date, {d} AS km, n.url AS n_url, n.sold_price, n.sold_date,
+           n.asking_price, n.first_list_date, n.floor_area_sqm, n.beds, n.baths, n.energy_rating,
+           n.property_type, n.price_per_square_meter
+    FROM geo_base s JOIN geo_base n ON abs(n.latitude - s.latitude) <= {max_km / 111.0})
+  WHERE km <= {float(max_km)}
+)"""
+
+
+NEIGHBOURHOOD_WINDOW_METRICS_SQL = "WITH " + _pairs_cte(5) + """,
+params AS (SELECT * FROM (VALUES (1), (3), (5)) r(radius_km), (VALUES (30), (90), (180)) d(days))
+SELECT c.url, p.radius_km, p.days,
+       median(x.sold_price) AS median_sold_price, avg(x.asking_price) AS avg_asking_price,
+       count(x.sold_price) AS num_sold, avg(x.sold_date - x.first_list_date) AS avg_days_on_market,
+       median(CASE WHEN x.floor_area_sqm > 0 THEN x.sold_price / x.floor_area_sqm END) AS median_price_per_sqm
+FROM canonical c CROSS JOIN params p
+LEFT JOIN pairs x ON x.s_url = c.url AND x.km <= p.radius_km
+                 AND x.sold_date >= DATE '2025-07-01' - CAST(p.days AS INTEGER)
+GROUP BY c.url, p.radius_km, p.days"""
+
+NEIGHBOURHOOD_PROFILE_SQL = "WITH " + _pairs_cte(5) + """,
+params AS (SELECT * FROM (VALUES (1), (3), (5)) r(radius_km))
+SELECT c.url, p.radius_km, count(x.n_url) AS nearby_count, avg(x.floor_area_sqm) AS avg_property_size,
+       median(CAST(x.beds AS DOUBLE)) AS median_beds, median(CAST(x.baths AS DOUBLE)) AS median_baths,
+       median(x.sold_price) / 50000 AS price_to_income_ratio,
+       (avg(x.sold_price) / NULLIF(avg(x.asking_price), 0) - 1) * 100 AS price_growth_rate
+FROM canonical c CROSS JOIN params p
+LEFT JOIN pairs x ON x.s_url = c.url AND x.km <= p.radius_km
+GROUP BY c.url, p.radius_km"""
+
+NEIGHBOURHOOD_BER_MIX_SQL = "WITH " + _pairs_cte(5) + """,
+params AS (SELECT * FROM (VALUES (1), (3), (5)) r(radius_km)),
+cats AS (
+  SELECT p.radius_km, x.s_url,
+         CASE WHEN left(upper(x.energy_rating), 1) IN ('A', 'B', 'C', 'D', 'E', 'F', 'G')
+              THEN left(upper(x.energy_rating), 1) ELSE 'Unknown' END AS ber_category
+  FROM pairs x JOIN params p ON x.km <= p.radius_km
+)
+SELECT s_url AS url, radius_km, ber_category,
+       100.0 * count(*) / sum(count(*)) OVER (PARTITION BY s_url, radius_km) AS pct
+FROM cats GROUP BY s_url, radius_km, ber_category"""
+
+NEIGHBOURHOOD_TYPE_MIX_SQL = "WITH " + _pairs_cte(5) + """,
+params AS (SELECT * FROM (VALUES (1), (3), (5)) r(radius_km)),
+typed AS (
+  SELECT p.radius_km, x.s_url, x.property_type FROM pairs x JOIN params p ON x.km <= p.radius_km
+  WHERE x.property_type IS NOT NULL
+)
+SELECT s_url AS url, radius_km, property_type,
+       100.0 * count(*) / sum(count(*)) OVER (PARTITION BY s_url, radius_km) AS pct
+FROM typed GROUP BY s_url, radius_km, property_type"""
+
+NEIGHBOUR_PRICE_FEATURES_SQL = "WITH " + _pairs_cte(5) + """,
+params AS (SELECT * FROM (VALUES (1), (3), (5)) r(radius_km))
+SELECT c.url, p.radius_km,
+       avg(x.sold_price) AS avg_sold_price, median(x.sold_price) AS median_sold_price,
+       avg(x.asking_price) AS avg_asking_price, median(x.asking_price) AS median_asking_price,
+       avg(x.sold_price - x.asking_price) AS avg_price_delta, median(x.sold_price - x.asking_price) AS median_price_delta,
+       avg(x.price_per_square_meter) AS avg_price_per_sqm, median(x.price_per_square_meter) AS median_price_per_sqm,
+       avg(x.beds) AS avg_bedrooms, avg(x.baths) AS avg_bathrooms
+FROM canonical c CROSS JOIN params p
+LEFT JOIN pairs x ON x.s_url = c.url AND x.km <= p.radius_km
+GROUP BY c.url, p.radius_km"""
+
+SEASONAL_SALES_COUNTS_SQL = "WITH " + _pairs_cte(5) + """
+SELECT c.url, CAST(m.month_number AS INTEGER) AS month_number,
+       count(x.n_url) AS sales
+FROM geo_base c CROSS JOIN range(1, 13) m(month_number)
+LEFT JOIN pairs x ON x.s_url = c.url AND x.sold_date IS NOT NULL AND month(x.sold_date) = m.month_number
+GROUP BY c.url, m.month_number"""
+
+SALES_VELOCITY_SQL = "WITH " + _pairs_cte(5) + """,
+subjects AS (SELECT url, sold_date FROM geo_base WHERE sold_date IS NOT NULL),
+recent AS (
+  SELECT x.* FROM pairs x JOIN subjects s ON x.s_url = s.url
+  WHERE x.sold_date >= CAST(s.sold_date - INTERVAL 6 MONTH AS DATE)
+),
+monthly AS (SELECT s_url, date_trunc('month', sold_date) AS m, count(*) AS c FROM recent GROUP BY 1, 2),
+med AS (SELECT s_url, median(c) AS median_monthly_5km FROM monthly GROUP BY 1)
+SELECT s.url, count(r.n_url) FILTER (WHERE r.km <= 3) / 6.0 AS per_month_3km,
+       count(r.n_url) / 6.0 AS per_month_5km,
+       count(r.n_url) / 6.0 - count(r.n_url) FILTER (WHERE r.km <= 3) / 6.0 AS diff_5_minus_3,
+       CAST(any_value(m.median_monthly_5km) AS DOUBLE) AS median_monthly_5km
+FROM subjects s LEFT JOIN recent r ON r.s_url = s.url LEFT JOIN med m ON m.s_url = s.url
+GROUP BY s.url"""
+
+MARKET_TREND_CHANGE_SQL = "WITH " + _pairs_cte(5) + """,
+agg AS (
+  SELECT s_url,
+         avg(sold_price) FILTER (WHERE sold_date >= s_sold_date - 30) AS recent_avg,
+         avg(sold_price) FILTER (WHERE sold_date >= s_sold_date - 210 AND sold_date < s_sold_date - 180)
+           AS earlier_avg
+  FROM pairs WHERE s_sold_date IS NOT NULL GROUP BY s_url
+)
+SELECT s_url AS url, recent_avg, earlier_avg,
+       (recent_avg - earlier_avg) / NULLIF(earlier_avg, 0) * 100 AS pct_change
+FROM agg"""
+
+PRICE_TREND_WINDOWS_SQL = "WITH " + _pairs_cte(5) + """,
+params AS (SELECT * FROM (VALUES (3), (5)) r(radius_km), (VALUES (30), (90)) d(days)),
+agg AS (
+  SELECT x.s_url, p.radius_km, p.days,
+         avg(x.sold_price) FILTER (WHERE x.sold_date >= x.s_sold_date - p.days AND x.sold_date <= x.s_sold_date)
+           AS recent_avg,
+         avg(x.sold_price) FILTER (WHERE x.sold_date >= x.s_sold_date - 2 * p.days
+                                   AND x.sold_date < x.s_sold_date - p.days) AS previous_avg
+  FROM pairs x JOIN params p ON x.km <= p.radius_km
+  WHERE x.s_sold_date IS NOT NULL GROUP BY x.s_url, p.radius_km, p.days
+)
+SELECT s_url AS url, CAST(radius_km AS INTEGER) AS radius_km, CAST(days AS INTEGER) AS days, recent_avg,
+       previous_avg, (recent_avg - previous_avg) / NULLIF(previous_avg, 0) * 100 AS trend_pct
+FROM agg"""
+
+LISTING_ACTIVITY_SQL = "WITH " + _pairs_cte(3) + """
+SELECT c.url,
+       count(x.n_url) FILTER (WHERE x.sold_price IS NULL) AS num_active,
+       median(x.asking_price) FILTER (WHERE x.sold_price IS NULL) AS median_active_asking,
+       count(x.n_url) FILTER (WHERE x.first_list_date >= coalesce(c.sold_date, DATE '2025-07-01') - 30)
+         AS new_listings_30d,
+       100.0 * count(x.n_url) FILTER (WHERE x.sold_price IS NULL) / NULLIF(count(x.n_url), 0) AS pct_active
+FROM canonical c LEFT JOIN pairs x ON x.s_url = c.url
+GROUP BY c.url"""
+
+PRICE_BENCHMARK_RATIOS_SQL = "WITH " + _pairs_cte(10) + """,
+overall AS (SELECT median(sold_price) AS m FROM canonical),
+agg AS (
+  SELECT c.url, median(x.sold_price) FILTER (WHERE x.km <= 3) AS median_3km,
+         median(x.sold_price) AS median_10km
+  FROM canonical c LEFT JOIN pairs x ON x.s_url = c.url GROUP BY c.url
+)
+SELECT url, median_3km, median_10km, median_3km / NULLIF(median_10km, 0) AS ratio_3km_to_10km,
+       median_10km / NULLIF(overall.m, 0) AS ratio_10km_to_overall
+FROM agg, overall"""
