@@ -189,7 +189,7 @@ def listing_input_map(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- history metrics
 
 def _latest_histories(spark: SparkSession, base_dir: str) -> DataFrame:
-    rows = latest_crawl_per_url(_raw(spark, base_dir).select("url", "crawled_at", "crawl_file", "price_changes"))
+    rows = latest_crawl_per_url(_raw(spark, base_dir), ["price_changes"])
     return rows.select("url", history_events(F.col("price_changes")).alias("ev"))
 
 

@@ -15,7 +15,7 @@ from hearth.functions import text as tx
 from hearth.functions.categories import valid_energy_rating
 from hearth.operators.history import history_events, price_details
 from hearth.operators.latest import ntz_micros, pick_per_key
-from hearth.sources.tables import read_table
+from hearth.sources.tables import RAW_LISTINGS, read_table
 
 SQFT_TO_SQM = 0.092903
 
@@ -28,13 +28,21 @@ CLEAN_COLUMNS = [
 
 # ---------------------------------------------------------------- cleaning
 
-def latest_crawl_per_url(raw: DataFrame) -> DataFrame:
+def latest_crawl_per_url(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One raw row per url: greatest crawled_at, then greatest crawl_file.
 
-    The per-url reduction also collapses exact repeated rows (a file read twice),
-    so no separate full-row distinct (and its extra shuffle) is needed.
+    Rows that still tie are told apart by their remaining fields in schema
+    order (larger wins, NULL lowest), so every job picks the same row for a
+    url whichever columns it goes on to use; ``columns`` selects those
+    afterwards. The per-url reduction also collapses exact repeated rows (a
+    file read twice), so no separate full-row distinct (and its extra
+    shuffle) is needed.
     """
-    return pick_per_key(raw, ["url"], [F.col("crawled_at"), F.col("crawl_file")], largest=True)
+    picked = pick_per_key(raw.select(*RAW_LISTINGS.fieldNames()), ["url"],
+                          [F.col("crawled_at"), F.col("crawl_file")], largest=True)
+    if columns is not None:
+        picked = picked.select(*dict.fromkeys(["url", "crawled_at", "crawl_file", *columns]))
+    return picked
 
 
 def clean_rows(rows: DataFrame) -> DataFrame:
@@ -70,13 +78,11 @@ def clean_rows(rows: DataFrame) -> DataFrame:
 def clean_listings(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Cleaned listings, one row per url (see :func:`clean_rows`).
 
-    ``columns`` limits the raw columns read (url, crawled_at and crawl_file are
-    always kept for picking the latest crawl).
+    ``columns`` limits the cleaned outputs to those derived from these raw
+    columns; the latest row per url is still chosen on the whole raw row, so
+    the choice does not depend on the columns asked for.
     """
-    if columns is not None:
-        keep = list(dict.fromkeys(["url", "crawled_at", "crawl_file", *columns]))
-        raw = raw.select(*keep)
-    return clean_rows(latest_crawl_per_url(raw))
+    return clean_rows(latest_crawl_per_url(raw, columns))
 
 
 def listing_rejects(cleaned: DataFrame) -> DataFrame:
@@ -107,15 +113,13 @@ def explode_price_events(rows: DataFrame, key: str = "url") -> DataFrame:
 
 def price_history_events(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each listing's price history as typed events, newest first (pos 0)."""
-    rows = latest_crawl_per_url(read_table(spark, base_dir, "raw_listings").select(
-        "url", "crawled_at", "crawl_file", "price_changes"))
+    rows = latest_crawl_per_url(read_table(spark, base_dir, "raw_listings"), ["price_changes"])
     return explode_price_events(rows)
 
 
 def price_details_query(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sale price, sale date, asking price at sale and first listing date per listing."""
-    rows = latest_crawl_per_url(read_table(spark, base_dir, "raw_listings").select(
-        "url", "crawled_at", "crawl_file", "price_changes"))
+    rows = latest_crawl_per_url(read_table(spark, base_dir, "raw_listings"), ["price_changes"])
     pd = price_details(history_events(F.col("price_changes")))
     return rows.select("url", pd["sold_price"].alias("sold_price"), pd["sold_date"].alias("sold_date"),
                        pd["asking_at_sale"].alias("asking_at_sale"),
@@ -139,7 +143,8 @@ def latest_metadata_per_address(meta: DataFrame) -> DataFrame:
                         "myhome_floor_area_value", "myhome_floor_area_unit")
     keyed = keyed.where(F.col("address_key").isNotNull())
     return pick_per_key(keyed, ["address_key"],
-                        [-ntz_micros(F.col("enriched_at")), F.col("myhome_link")], largest=False,
+                        [-ntz_micros(F.col("enriched_at")), F.col("myhome_link").isNull(),
+                         F.col("myhome_link")], largest=False,
                         payload=["myhome_link", "myhome_latitude", "myhome_longitude",
                                  "myhome_floor_area_value", "myhome_floor_area_unit", "enriched_at"])
 
@@ -214,8 +219,7 @@ def load_listings(listings: DataFrame, table_path: str, rejects_path: str) -> di
 
 def geocode_join(spark: SparkSession, base_dir: str) -> DataFrame:
     """Coordinates for each cleaned listing from the geocode lookup (NULL when none)."""
-    latest = latest_crawl_per_url(read_table(spark, base_dir, "raw_listings").select(
-        "url", "address", "crawled_at", "crawl_file"))
+    latest = latest_crawl_per_url(read_table(spark, base_dir, "raw_listings"), ["address"])
     g = usable_geocodes(read_table(spark, base_dir, "geocode_lookup"), key_fn=tx.geocode_query_key)
     keyed = latest.select("url", tx.address_key(tx.clean_text(F.col("address"))).alias("address_key"))
     return (keyed.join(g, "address_key", "left")
@@ -276,7 +280,11 @@ def sql_capitalise_words(x: str) -> str:
 LATEST_CRAWL_CTE_SQL = """
 latest AS (
   SELECT * EXCLUDE (rn_) FROM (
-    SELECT *, row_number() OVER (PARTITION BY url ORDER BY crawled_at DESC, crawl_file DESC) AS rn_
+    SELECT *, row_number() OVER (PARTITION BY url ORDER BY crawled_at DESC, crawl_file DESC,
+        address DESC NULLS LAST, asking_price DESC NULLS LAST, beds DESC NULLS LAST, baths DESC NULLS LAST,
+        property_type DESC NULLS LAST, energy_rating DESC NULLS LAST, eircode DESC NULLS LAST,
+        local_property_tax DESC NULLS LAST, agency_name DESC NULLS LAST, agency_contact DESC NULLS LAST,
+        price_changes DESC NULLS LAST) AS rn_
     FROM raw_listings) WHERE rn_ = 1
 )"""
 
@@ -346,7 +354,10 @@ meta AS (
     SELECT {sql_address_key('myhome_address')} AS akey, myhome_link, myhome_latitude, myhome_longitude,
            myhome_floor_area_value, myhome_floor_area_unit,
            row_number() OVER (PARTITION BY {sql_address_key('myhome_address')}
-                              ORDER BY enriched_at DESC, myhome_link ASC NULLS LAST) AS rn_
+                              ORDER BY enriched_at DESC, myhome_link ASC NULLS LAST,
+                                       myhome_latitude NULLS FIRST, myhome_longitude NULLS FIRST,
+                                       myhome_floor_area_value NULLS FIRST, myhome_floor_area_unit NULLS FIRST)
+             AS rn_
     FROM listing_metadata WHERE myhome_address IS NOT NULL) WHERE rn_ = 1
 ),
 geo AS (
