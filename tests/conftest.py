@@ -1,4 +1,8 @@
-"""Shared fixtures: one local Spark session and the test-data folders."""
+"""Shared fixtures: one local Spark session and the test-data folders.
+
+TEST_DATA_DIR names the folder holding sf0.001, sf0.01, sf0.1 and odd (a
+small copy of the tables with NULLs, repeated rows and repeated keys).
+"""
 
 from __future__ import annotations
 
@@ -12,9 +16,9 @@ from hearth.session import build_session
 
 @pytest.fixture(scope="session")
 def spark():
-    ckpt = tempfile.mkdtemp(prefix="hearth-test-ckpt-")
+    scratch = tempfile.mkdtemp(prefix="hearth-test-")
     s = build_session("local[4]", app="hearth-tests", shuffle_partitions=8,
-                      extra={"spark.checkpoint.dir": ckpt}, driver_memory="8g")
+                      extra={"spark.checkpoint.dir": os.path.join(scratch, "ckpt")}, driver_memory="8g")
     yield s
 
 
@@ -35,6 +39,4 @@ def sf0001(data_root) -> str:
 
 @pytest.fixture(scope="session")
 def odd(data_root) -> str:
-    """The small copy of the tables with NULLs, repeated rows and repeated keys."""
-    return os.path.join(os.path.dirname(data_root.rstrip("/")), "odd") if not os.path.isdir(
-        os.path.join(data_root, "odd")) else os.path.join(data_root, "odd")
+    return os.path.join(data_root, "odd")
