@@ -15,8 +15,10 @@ from hearth.functions import text as tx
 from hearth.functions.dates import iso_midnight, parse_history_date
 from hearth.functions.geo import km_to_city_centre
 from hearth.operators.history import history_date_texts, history_events
-from hearth.plans.listings import (CLEAN_COLUMNS, SQFT_TO_SQM, canonical_listings, clean_listings,
-                                   latest_crawl_per_url)
+from hearth.plans.listings import (CANONICAL_CTE_SQL, CLEAN_COLUMNS, CLEANED_CTE_SQL, PRICE_EVENTS_CTE_SQL,
+                                   SQFT_TO_SQM, canonical_listings, clean_listings, latest_crawl_per_url,
+                                   sql_address_key, sql_capitalise_words, sql_first_int, sql_history_date,
+                                   sql_money, sql_squash)
 from hearth.sources.tables import read_table
 
 DEFAULT_AS_OF = dt.date(2025, 7, 1)
@@ -268,10 +270,6 @@ def url_lookup_by_address(spark: SparkSession, base_dir: str) -> DataFrame:
 # DuckDB statements of the same results over the input tables; tests compare
 # them with the Spark plans above.
 
-from hearth.plans.listings import (CANONICAL_CTE_SQL, CLEANED_CTE_SQL, PRICE_EVENTS_CTE_SQL,  # noqa: E402
-                                   sql_address_key, sql_capitalise_words, sql_first_int,
-                                   sql_history_date, sql_money, sql_squash)
-
 MONEY_FIELDS_PARSE_SQL = f"""
 SELECT url, asking_price AS asking_price_text, {sql_money('asking_price')} AS asking_price,
        local_property_tax AS local_property_tax_text, {sql_money('local_property_tax')} AS local_property_tax

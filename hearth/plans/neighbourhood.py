@@ -19,7 +19,8 @@ from pyspark.sql.window import Window
 
 from hearth.functions.categories import BER_CATEGORIES, KNOWN_PROPERTY_TYPES, ber_category
 from hearth.operators.radius import PAIR_KEYS, radius_join
-from hearth.plans.listings import canonical_listings
+from hearth.plans.fields import sql_haversine
+from hearth.plans.listings import CANONICAL_CTE_SQL, canonical_listings
 
 DEFAULT_AS_OF = dt.date(2025, 7, 1)
 RADII = (1, 3, 5)
@@ -440,8 +441,6 @@ def price_benchmark_ratios(spark: SparkSession, base_dir: str) -> DataFrame:
 # brute force (a latitude band and the exact distance), independent of the
 # grid join above. Tests compare them with the Spark plans.
 
-from hearth.plans.fields import sql_haversine  # noqa: E402
-from hearth.plans.listings import CANONICAL_CTE_SQL  # noqa: E402
 
 
 def _pairs_cte(max_km: float) -> str:

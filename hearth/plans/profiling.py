@@ -11,8 +11,8 @@ from pyspark.sql.window import Window
 
 from hearth.functions import categories as cat
 from hearth.functions import text as tx
-from hearth.plans.listings import canonical_listings, clean_listings
-from hearth.sources.tables import RAW_LISTINGS, read_table
+from hearth.plans.listings import CANONICAL_CTE_SQL, CLEANED_CTE_SQL, canonical_listings, clean_listings
+from hearth.sources.tables import RAW_LISTING_COLUMNS, RAW_LISTINGS, read_table
 
 PROFILE_COLUMNS = ["listing_id", "asking_price", "beds", "baths", "local_property_tax", "sold_price",
                    "asking_at_sale", "latitude", "longitude", "floor_area_sqm", "price_per_square_meter"]
@@ -216,9 +216,6 @@ def approx_town_price_quantiles(spark: SparkSession, base_dir: str) -> DataFrame
 # DuckDB statements of the same results over the input tables; tests compare
 # them with the Spark plans above.
 
-from hearth.plans.listings import CANONICAL_CTE_SQL, CLEANED_CTE_SQL  # noqa: E402
-from hearth.sources.tables import RAW_LISTING_COLUMNS  # noqa: E402
-
 TABLE_PROFILE_SQL = "WITH " + CANONICAL_CTE_SQL + ",\nlong AS (\n" + "\n  UNION ALL ".join(
     f"SELECT '{c}' AS column_name, CAST({c} AS DOUBLE) AS v FROM canonical" for c in PROFILE_COLUMNS) + """
 )
