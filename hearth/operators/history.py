@@ -7,7 +7,7 @@ explode and no shuffle is needed to derive sale facts from a history.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearth.functions.dates import parse_history_date
@@ -54,9 +54,19 @@ def price_details(events: Column) -> Column:
     asking_at_sale is the price of the first older Sale Agreed / Price Drop /
     Created entry; first_list_date is the earliest date from the newest entry
     up to and including the Sold entry, or over all entries when never sold.
+    ``events`` should be a column reference (see :func:`with_price_details`):
+    it is read several times.
     """
+    return _details_from(events, _sold_index(events))
+
+
+def _sold_index(events: Column) -> Column:
+    """1-based position of the first Sold entry, 0 when there is none."""
+    return F.array_position(F.transform(events, lambda e: F.lower(e["change"]).startswith("sold")), True)
+
+
+def _details_from(events: Column, sold_idx: Column) -> Column:
     n = F.size(events)
-    sold_idx = F.array_position(F.transform(events, lambda e: F.lower(e["change"]).startswith("sold")), True)
     has_sold = sold_idx > 0
     sold = F.when(has_sold, F.try_element_at(events, sold_idx.cast("int")))
     older = F.when(has_sold & (sold_idx < n), F.slice(events, (sold_idx + 1).cast("int"), n))
@@ -71,6 +81,25 @@ def price_details(events: Column) -> Column:
     )
 
 
+def with_price_details(df: DataFrame, history: str = "price_changes") -> DataFrame:
+    """Add the four sale facts of ``history`` as columns.
+
+    The history is parsed once into an events column and the Sold entry found
+    once, each in its own projection; the optimizer keeps such projections
+    apart when merging them would repeat costly expressions, so every entry
+    is parsed a single time and the generated code stays small.
+    """
+    staged = (df.withColumn("_events", history_events(F.col(history)))
+              .withColumn("_sold_idx", _sold_index(F.col("_events"))))
+    d = _details_from(F.col("_events"), F.col("_sold_idx"))
+    return (staged.withColumn("_details", d)
+            .withColumn("sold_price", F.col("_details.sold_price"))
+            .withColumn("sold_date", F.col("_details.sold_date"))
+            .withColumn("asking_at_sale", F.col("_details.asking_at_sale"))
+            .withColumn("first_list_date", F.col("_details.first_list_date"))
+            .drop("_events", "_sold_idx", "_details"))
+
+
 def render_events(events: Column) -> Column:
     """Events back to history text, 'change, €price, Ddd Mmm dd yyyy' joined by '; '."""
     return F.array_join(F.transform(events, lambda e: F.concat_ws(

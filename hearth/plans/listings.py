@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from hearth.functions import text as tx
 from hearth.functions.categories import valid_energy_rating
-from hearth.operators.history import history_events, price_details
+from hearth.operators.history import history_events, with_price_details
 from hearth.operators.latest import ntz_micros, pick_per_key
 from hearth.sources.tables import RAW_LISTINGS, read_table
 
@@ -52,7 +52,6 @@ def clean_rows(rows: DataFrame) -> DataFrame:
     that reads a few raw columns gets the matching cleaned columns and the
     scan stays pruned.
     """
-    pd = price_details(history_events(F.col("price_changes")))
     exprs = [
         ("url", "url", F.col("url")),
         ("listing_id", "url", tx.listing_id_from_url(F.col("url"))),
@@ -65,13 +64,15 @@ def clean_rows(rows: DataFrame) -> DataFrame:
         ("eircode", "eircode", tx.eircode(tx.clean_text(F.col("eircode")))),
         ("local_property_tax", "local_property_tax", tx.parse_money(F.col("local_property_tax"))),
         ("agency_name", "agency_name", tx.clean_text(F.col("agency_name"))),
-        ("sold_price", "price_changes", pd["sold_price"]),
-        ("sold_date", "price_changes", pd["sold_date"]),
-        ("asking_at_sale", "price_changes", pd["asking_at_sale"]),
-        ("first_list_date", "price_changes", pd["first_list_date"]),
+        ("sold_price", "price_changes", F.col("sold_price")),
+        ("sold_date", "price_changes", F.col("sold_date")),
+        ("asking_at_sale", "price_changes", F.col("asking_at_sale")),
+        ("first_list_date", "price_changes", F.col("first_list_date")),
         ("crawled_at", "crawled_at", F.col("crawled_at")),
     ]
     present = set(rows.columns)
+    if "price_changes" in present:
+        rows = with_price_details(rows)
     return rows.select(*[e.alias(name) for name, src, e in exprs if src in present])
 
 
@@ -120,10 +121,7 @@ def price_history_events(spark: SparkSession, base_dir: str) -> DataFrame:
 def price_details_query(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sale price, sale date, asking price at sale and first listing date per listing."""
     rows = latest_crawl_per_url(read_table(spark, base_dir, "raw_listings"), ["price_changes"])
-    pd = price_details(history_events(F.col("price_changes")))
-    return rows.select("url", pd["sold_price"].alias("sold_price"), pd["sold_date"].alias("sold_date"),
-                       pd["asking_at_sale"].alias("asking_at_sale"),
-                       pd["first_list_date"].alias("first_list_date"))
+    return with_price_details(rows).select("url", "sold_price", "sold_date", "asking_at_sale", "first_list_date")
 
 
 # ---------------------------------------------------------------- enrichment
