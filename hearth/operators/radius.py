@@ -100,7 +100,7 @@ def _salt_lookup(salts: dict[tuple[int, int], int], band: Column, cell: Column)
 def radius_join(subjects: DataFrame, neighbours: DataFrame, max_km: float,
                 s_lat: str, s_lon: str, n_lat: str, n_lon: str,
                 km_col: str = "km", subject_id: str | None = None,
-                max_per_task: int | None = None) -> DataFrame:
+                max_per_task: int | None = None, num_partitions: int | None = None) -> DataFrame:
     """Inner join of subjects and neighbours within ``max_km``; adds ``km_col``.
 
     Subjects keep their single home cell; each neighbour is copied to the cells
@@ -111,8 +111,9 @@ def radius_join(subjects: DataFrame, neighbours: DataFrame, max_km: float,
     than that are split into salted sub-cells: subjects are spread over the
     salts by a hash of their id and the neighbours of that cell are copied to
     each salt, so a hot city centre is worked on by many tasks.
-    Column names of the two sides must not collide. Rows with a NULL
-    coordinate never match.
+    ``num_partitions`` (default ``spark.sql.shuffle.partitions``) sets how
+    many tasks share the cells. Column names of the two sides must not
+    collide. Rows with a NULL coordinate never match.
     """
     salts = {}
     if max_per_task and subject_id:
@@ -131,9 +132,18 @@ def radius_join(subjects: DataFrame, neighbours: DataFrame, max_km: float,
                                                       (_salt_lookup(salts, F.col("_nb"), F.col("_nc")) - 1).cast("long"))))
     else:
         n = n.withColumn("_ns", F.lit(0).cast("long"))
+    # Both sides are hash-partitioned on the cell key with an explicit count.
+    # The inputs are small next to the pairs they produce, so partitions sized
+    # by input bytes (a broadcast, or adaptive coalescing) would leave the
+    # whole pair evaluation to a few tasks; a fixed count spreads the cells
+    # over all tasks, and the pairs come out partitioned by the subject's cell,
+    # which per-subject aggregation reuses without another shuffle.
+    parts = num_partitions or int(subjects.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    s = s.repartition(parts, "_gband", "_gcell", "_gsalt")
+    n = n.repartition(parts, "_nb", "_nc", "_ns")
     cond = ((F.col("_gband") == F.col("_nb")) & (F.col("_gcell") == F.col("_nc"))
             & (F.col("_gsalt") == F.col("_ns")))
-    joined = s.join(n, cond, "inner")
+    joined = s.hint("shuffle_hash").join(n, cond, "inner")
     km = haversine_km(F.col(s_lat), F.col(s_lon), F.col(n_lat), F.col(n_lon))
     return (joined.withColumn(km_col, km)
             .where(F.col(km_col) <= F.lit(float(max_km)))

@@ -27,7 +27,7 @@ RADII = (1, 3, 5)
 WINDOW_DAYS = (30, 90, 180)
 INCOME = 50000.0
 # Subjects per join task before a grid cell is split into salted sub-cells.
-MAX_SUBJECTS_PER_TASK = 20000
+MAX_SUBJECTS_PER_TASK = 1000
 
 NEIGHBOUR_COLUMNS = [
     "url", "latitude", "longitude", "sold_price", "sold_date", "asking_price", "first_list_date",
