@@ -31,26 +31,35 @@ from hearth.llm.common import read_table
 from hearth.llm.texts import BASE, RANDOM, blocks, mixed, powers, text_bytes
 
 LENGTH = 50
-GRAM = 12
-BLOCK_BYTES = 4 << 20
-TASK_BYTES = 16 << 20
+GRAM = 8
+BLOCK_BYTES = 2 << 20
+TASK_BYTES = 8 << 20
 SHARD_BYTES = 4 << 20
 BATCH_STRINGS = 1 << 20
 INVERSE = np.uint64(pow(int(BASE), -1, 2 ** 64))
-PIECES = ("shard int, docs array<long>, starts array<long>, sizes array<int>, size long, data binary, "
-          "gone_docs array<long>, gone_cuts array<long>")
+PIECES = "shard int, n long, pieces binary, size long, data binary, n_gone long, gone binary"
+
+
+def packed(*columns: list[int]) -> bytes:
+    """Columns of integers in little space: first all low bytes, then all second ones, and so on."""
+    table = np.array(columns, np.int64)
+    table[0] = np.diff(table[0], prepend=0)
+    return pa.compress(np.ascontiguousarray(table.reshape(-1, 1).view(np.uint8).T), "zstd", asbytes=True)
+
+
+def unpacked(data: bytes, n: int, columns: int) -> np.ndarray:
+    raw = np.frombuffer(pa.decompress(data, 8 * n * columns, "zstd", asbytes=True), np.uint8)
+    table = raw.reshape(8, -1).T.copy().view(np.int64).reshape(columns, n)
+    table[0] = np.cumsum(table[0])
+    return table
 
 
 def smallest_in_string(data: np.ndarray, length: int) -> np.ndarray:
     """For each string of ``length`` bytes, the smallest hash of the grams inside it."""
-    h = RANDOM[data]
-    size = 1
-    quarter = h
-    while size < 8:
+    h, size = RANDOM[data], 1
+    while size < GRAM:
         h = h[:-size] * powers(size + 1)[size] + h[size:]
         size *= 2
-        quarter = h if size == 4 else quarter
-    h = h[:-4] * powers(5)[4] + quarter[8:8 + len(h) - 4]
     low = (mixed(h) >> np.uint64(32)).astype(np.uint32)
     width, span = length - GRAM + 1, 1
     while 2 * span <= width:
@@ -94,7 +103,7 @@ def dealt(texts: pa.Table, shards: int, length: int) -> pa.RecordBatch:
     ids = texts["doc_id"].to_numpy()
     all_data, all_ends = text_bytes(texts["text"].combine_chunks())
     seen: dict[bytes, int] = {}
-    rows = [([], [], [], [], [], []) for _ in range(shards)]
+    rows = [([], [], [], [], [], [], []) for _ in range(shards)]
     for low, high in blocks(all_ends, BLOCK_BYTES):
         data, ends = all_data[all_ends[low]:all_ends[high]], all_ends[low:high + 1] - all_ends[low]
         raw, cut_end, cut_doc = data.tobytes(), -1, -1
@@ -104,27 +113,28 @@ def dealt(texts: pa.Table, shards: int, length: int) -> pa.RecordBatch:
                                     (last + (length - 1)).tolist()):
             piece = raw[a:b]
             if seen.setdefault(piece, doc) == doc:
-                docs, starts, sizes, parts, _, _ = rows[s]
+                docs, starts, sizes, parts = rows[s][:4]
                 docs.append(doc)
                 starts.append(at)
                 sizes.append(b - a)
                 parts.append(piece)
             elif cut_doc == doc and at <= cut_end:
-                cut_end = cuts[-1] = at + b - a
+                cut_end = ends_cut[-1] = at + b - a
             else:
-                cuts = rows[s][5]
-                rows[s][4].append(doc)
-                cuts += [at, at + b - a]
+                gone, starts_cut, ends_cut = rows[s][4:]
+                gone.append(doc)
+                starts_cut.append(at)
                 cut_doc, cut_end = doc, at + b - a
+                ends_cut.append(cut_end)
     full = [(s, r) for s, r in enumerate(rows) if r[0] or r[4]]
     data = [b"".join(r[3]) for _, r in full]
-    longs, ints = pa.list_(pa.int64()), pa.list_(pa.int32())
+    codec = pa.Codec("zstd", compression_level=3)
     return pa.RecordBatch.from_arrays([
-        pa.array([s for s, _ in full], pa.int32()), pa.array([r[0] for _, r in full], longs),
-        pa.array([r[1] for _, r in full], longs), pa.array([r[2] for _, r in full], ints),
+        pa.array([s for s, _ in full], pa.int32()),
+        pa.array([len(r[0]) for _, r in full], pa.int64()), pa.array([packed(*r[:3]) for _, r in full], pa.binary()),
         pa.array([len(d) for d in data], pa.int64()),
-        pa.array([pa.compress(d, "zstd", asbytes=True) for d in data], pa.binary()),
-        pa.array([r[4] for _, r in full], longs), pa.array([r[5] for _, r in full], longs)],
+        pa.array([codec.compress(d, asbytes=True) for d in data], pa.binary()),
+        pa.array([len(r[4]) for _, r in full], pa.int64()), pa.array([packed(*r[4:]) for _, r in full], pa.binary())],
         [c.split()[0] for c in PIECES.split(", ")])
 
 
@@ -180,15 +190,14 @@ def repeated_strings(docs: np.ndarray, sizes: np.ndarray, data: np.ndarray, leve
 
 def search_shard(pieces: pa.Table, length: int) -> pa.Table:
     """The cuts (start, end, start, end, ...) that one shard finds in each of its documents."""
-    flat = lambda name: np.concatenate([c.flatten().to_numpy() for c in pieces[name].chunks] or [np.zeros(0, np.int64)])
-    docs, starts, sizes = flat("docs"), flat("starts"), flat("sizes").astype(np.int64)
-    data = np.frombuffer(b"".join(pa.decompress(d.as_py(), n.as_py(), "zstd", asbytes=True)
-                                  for d, n in zip(pieces["data"], pieces["size"])), np.uint8)
+    rows = pieces.to_pylist()
+    docs, starts, sizes = np.concatenate([unpacked(r["pieces"], r["n"], 3) for r in rows], axis=1)
+    gone = np.concatenate([unpacked(r["gone"], r["n_gone"], 3) for r in rows], axis=1)
+    data = np.frombuffer(b"".join(pa.decompress(r["data"], r["size"], "zstd", asbytes=True) for r in rows), np.uint8)
     begins = np.cumsum(sizes) - sizes
     order = np.argsort(docs, kind="stable")
     strings = np.cumsum(sizes[order] - (length - 1))
-    gone = flat("gone_cuts").reshape(-1, 2)
-    found, levels, at = [(flat("gone_docs"), gone[:, 0], gone[:, 1])], Levels(), 0
+    found, levels, at = [tuple(gone)], Levels(), 0
     while at < len(order):
         # A batch ends between two documents.
         end = int(np.searchsorted(strings, (strings[at - 1] if at else 0) + BATCH_STRINGS)) + 1
