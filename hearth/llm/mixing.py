@@ -26,7 +26,7 @@ from hearth.llm.common import SPACE, read_table, word_count, written
 
 WEIGHTS = (5.0, 2.0, 1.0)
 MAX_EPOCHS = 3.0
-RANGE_ROWS = 20_000
+RANGE_ROWS = 2_000
 
 
 def source_budgets(sizes: Sequence[tuple[str | None, int]], weights: Sequence[float] = WEIGHTS,
