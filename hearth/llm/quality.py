@@ -10,6 +10,8 @@ likewise. Input columns of the same name as a result are replaced.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -46,68 +48,75 @@ RULES = (
     Rule("repeated_word_ratio", 0.0, 0.3),
 )
 
+MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+            *[rule.measure for rule in RULES])
 
-def measures(text: str = "text") -> list[dict[str, Column]]:
-    """The measures in steps; each step may use the columns of those before it."""
-    t = F.coalesce(F.col(text), F.lit(""))
+
+def bind(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once, however often the body uses it."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
+def repeated_words(w: Column) -> Column:
+    """Number of words inside windows that occur twice or more."""
+    places = F.sequence(F.lit(0), F.size(w) - WINDOW)
+    windows = F.transform(places, lambda i: F.xxhash64(*[F.get(w, i + k) for k in range(WINDOW)]))
+
+    def covered(h: Column) -> Column:
+        # Places in the order of their windows' hashes: equal windows are neighbours.
+        placed = F.array_sort(F.zip_with(h, places, lambda value, i: F.struct(value.alias("h"), i.alias("i"))))
+        first = F.struct(F.lit(None).cast("bigint").alias("h"), F.lit(0).alias("i"))
+        beside = lambda p: F.zip_with(p, F.concat(F.array(first), p), lambda now, before: F.struct(
+            now.alias("now"), before.alias("before")))
+        pairs = F.filter(bind(placed, beside), lambda p: p["now"]["h"] == p["before"]["h"])
+        twice = F.array_sort(F.array_distinct(F.flatten(F.transform(
+            pairs, lambda p: F.array(p["now"]["i"], p["before"]["i"])))))
+        return F.aggregate(
+            twice, F.struct(F.lit(0).alias("n"), F.lit(-WINDOW).alias("last")),
+            lambda s, i: F.struct((s["n"] + F.least(i - s["last"], F.lit(WINDOW))).alias("n"), i.alias("last")),
+            lambda s: s["n"])
+
+    unique = lambda h: F.size(F.array_distinct(h)) == F.size(h)
+    return F.when(F.size(w) < WINDOW, 0).otherwise(bind(windows, lambda h: F.when(unique(h), 0).otherwise(covered(h))))
+
+
+def measures(text: Column) -> Column:
+    """All counts and ratios of a text as one struct."""
+    t = F.coalesce(text, F.lit(""))
     stop_words = sorted({w for line in STOP_WORDS for w in line.split()})
     lines = F.filter(F.split(t, "\n"), lambda line: line.rlike("[^\\x20\\x09-\\x0D]"))
-    at = F.sequence(F.lit(1), F.greatest(F.size("_words") - (WINDOW - 1), F.lit(1)))
-    windows = F.transform(at, lambda i: F.xxhash64(*[F.get("_words", i + (k - 1)) for k in range(WINDOW)]))
-    # Places of windows in the order of their hashes: equal windows are neighbours.
-    placed = F.array_sort(F.zip_with("_windows", F.sequence(F.lit(0), F.size("_windows") - 1),
-                                     lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
-    twice = F.array_sort(F.transform(F.filter(F.zip_with(F.zip_with(
-        "_placed", F.slice("_placed", 2, F.size("_placed")),
-        lambda a, b: F.struct(a.alias("a"), b.alias("b"))),
-        F.concat(F.array(F.lit(None).cast("bigint")), F.transform("_placed", lambda p: p.h)),
-        lambda p, before: F.struct(p.a.i.alias("i"), (F.coalesce(p.a.h == p.b.h, F.lit(False))
-                                                      | F.coalesce(p.a.h == before, F.lit(False))).alias("hit"))),
-        lambda p: p.hit), lambda p: p.i))
-    covered = F.aggregate(
-        "_twice", F.struct(F.lit(0).alias("n"), F.lit(-WINDOW).alias("last")),
-        lambda s, i: F.struct((s.n + F.least(i - s["last"], F.lit(WINDOW))).alias("n"), i.alias("last")),
-        lambda s: s.n)
-    repeats = (F.size("_words") >= WINDOW) & (F.size(F.array_distinct("_windows")) < F.size("_windows"))
-    n = F.greatest(F.col("n_words"), F.lit(1))
-    return [
-        {"_words": words(t), "_lines": lines},
-        {"_windows": windows},
-        {"_placed": F.when(repeats, placed)},
-        {"_twice": F.when(F.col("_placed").isNotNull(), twice)},
-        {"n_words": F.size("_words").cast("long"),
-         "word_chars": (F.char_length(t) - F.regexp_count(t, F.lit(SPACE))).cast("long"),
-         "n_symbols": F.regexp_count(t, F.lit(SYMBOLS)).cast("long"),
-         "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
-         "n_repeat_words": F.coalesce(covered, F.lit(0)).cast("long"),
-         "_stop": F.size(F.filter("_words", lambda w: F.lower(w).isin(stop_words))),
-         "_upper": F.regexp_count(t, F.lit("\\p{Lu}")), "_letters": F.regexp_count(t, F.lit("\\p{L}")),
-         "_n_lines": F.size("_lines")},
-        {"mean_word_length": F.col("word_chars") / n,
-         "symbols_per_word": F.col("n_symbols") / n,
-         "stop_word_ratio": F.col("_stop") / n,
-         "upper_case_ratio": F.col("_upper") / F.greatest("_letters", F.lit(1)),
-         "duplicate_line_ratio": F.col("n_dup_lines") / F.greatest("_n_lines", F.lit(1)),
-         "repeated_word_ratio": F.col("n_repeat_words") / n},
-    ]
-
-
-def passes(rules: tuple[Rule, ...] = RULES) -> Column:
-    """The rule table as one condition."""
-    good = F.lit(True)
-    for rule in rules:
-        good = good & F.col(rule.measure).between(rule.least, rule.most)
-    return good
+    counts = lambda w: bind(lines, lambda line: F.struct(
+        F.size(w).cast("long").alias("n_words"),
+        (F.char_length(t) - F.regexp_count(t, F.lit(SPACE))).cast("long").alias("word_chars"),
+        F.regexp_count(t, F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
+        (F.size(line) - F.size(F.array_distinct(line))).cast("long").alias("n_dup_lines"),
+        repeated_words(w).cast("long").alias("n_repeat_words"),
+        F.size(F.filter(w, lambda word: F.lower(word).isin(stop_words))).alias("stop_words"),
+        F.regexp_count(t, F.lit("\\p{Lu}")).alias("upper"), F.regexp_count(t, F.lit("\\p{L}")).alias("letters"),
+        F.size(line).alias("lines")))
+    share = lambda part, whole: part / F.greatest(whole, F.lit(1))
+    names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    return bind(bind(words(t), counts), lambda c: F.struct(
+        *[c[name].alias(name) for name in names],
+        share(c["word_chars"], c["n_words"]).alias("mean_word_length"),
+        share(c["n_symbols"], c["n_words"]).alias("symbols_per_word"),
+        share(c["stop_words"], c["n_words"]).alias("stop_word_ratio"),
+        share(c["upper"], c["letters"]).alias("upper_case_ratio"),
+        share(c["n_dup_lines"], c["lines"]).alias("duplicate_line_ratio"),
+        share(c["n_repeat_words"], c["n_words"]).alias("repeated_word_ratio")))
+
+
+def verdict(m: Column, rules: tuple[Rule, ...]) -> Column:
+    """The measures with ``base_failed`` (too short or repetitive) and ``kept``, the rule table as one condition."""
+    failed = (m["n_words"] < 20) | (100 * m["n_repeat_words"] > 30 * m["n_words"])
+    good = reduce(lambda a, b: a & b, [m[rule.measure].between(rule.least, rule.most) for rule in rules], ~failed)
+    return F.struct(*[m[name].alias(name) for name in MEASURES], failed.alias("base_failed"), good.alias("kept"))
 
 
 def judge(docs: DataFrame, rules: tuple[Rule, ...] = RULES, text: str = "text") -> DataFrame:
-    """Add the measures, ``base_failed`` (too short or repetitive) and ``kept``."""
-    out = docs
-    for step in measures(text):
-        out = out.withColumns(step)
-    failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
-    out = out.withColumns({"base_failed": failed, "kept": ~failed & passes(rules)})
-    return out.drop("_words", "_lines", "_windows", "_placed", "_twice", "_stop", "_upper", "_letters", "_n_lines")
+    """Add all measures, ``base_failed`` and ``kept``."""
+    judged = docs.withColumn("_quality", bind(measures(F.col(text)), lambda m: verdict(m, rules)))
+    return judged.withColumns({name: F.col("_quality")[name] for name in (*MEASURES, "base_failed", "kept")}).drop("_quality")
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

@@ -35,7 +35,7 @@ GRAM = 8
 BLOCK_BYTES = 2 << 20
 TASK_BYTES = 8 << 20
 SHARD_BYTES = 4 << 20
-BATCH_STRINGS = 1 << 20
+BATCH_STRINGS = 1 << 19
 INVERSE = np.uint64(pow(int(BASE), -1, 2 ** 64))
 PIECES = "shard int, n long, pieces binary, size long, data binary, n_gone long, gone binary"
 
@@ -194,6 +194,7 @@ def search_shard(pieces: pa.Table, length: int) -> pa.Table:
     docs, starts, sizes = np.concatenate([unpacked(r["pieces"], r["n"], 3) for r in rows], axis=1)
     gone = np.concatenate([unpacked(r["gone"], r["n_gone"], 3) for r in rows], axis=1)
     data = np.frombuffer(b"".join(pa.decompress(r["data"], r["size"], "zstd", asbytes=True) for r in rows), np.uint8)
+    del rows
     begins = np.cumsum(sizes) - sizes
     order = np.argsort(docs, kind="stable")
     strings = np.cumsum(sizes[order] - (length - 1))
