@@ -28,10 +28,12 @@ def _event(piece: Column, pos: Column) -> Column:
     two = piece.rlike(r"^[^,]*,.*,[^,]*$")
     middle = F.regexp_extract(piece, r"^[^,]*,(.*),[^,]*$", 1)
     date_text = F.trim(F.regexp_extract(piece, r",([^,]*)$", 1))
+    amount = F.regexp_extract(piece, "€\\s*([0-9][0-9,.]*)", 1)
+    price = F.when(amount != "", parse_money(amount)).when(two, parse_money(middle))
     return F.struct(
         pos.cast("int").alias("pos"),
         F.trim(F.regexp_extract(piece, r"^([^,]*)", 1)).alias("change"),
-        F.when(two, parse_money(middle)).alias("price"),
+        price.alias("price"),
         F.when(two, parse_history_date(date_text)).alias("event_date"),
     )
 

@@ -173,7 +173,9 @@ def agency_performance(spark: SparkSession, base_dir: str) -> DataFrame:
 def _render(c: Column, dtype: str) -> Column:
     if dtype == "double":
         whole = (c == F.floor(c)) & (F.abs(c) < 1e15)
-        return F.when(whole, c.cast("bigint").cast("string")).otherwise(c.cast("string"))
+        plain = F.regexp_replace(c.cast("decimal(38,12)").cast("string"), "0+$", "")
+        return (F.when(whole, c.cast("bigint").cast("string"))
+                .when(c.cast("string").contains("E"), plain).otherwise(c.cast("string")))
     if dtype == "date":
         return F.date_format(c, "yyyy-MM-dd")
     return c.cast("string")
