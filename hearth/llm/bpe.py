@@ -22,7 +22,7 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearth.llm.common import read_table
+from hearth.llm.common import portions, read_table
 
 # The split pattern that belongs to the rank file's vocabulary.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -85,7 +85,7 @@ def encode(docs: DataFrame, codec: Codec, text: str = "text", into: str = "token
 
     @F.arrow_udf("array<int>")
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
+        for batch in portions(batches):
             found = [shared.value.encode(t.as_py()) for t in batch]
             ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
             flat = np.concatenate(found) if found else np.zeros(0, np.int32)
@@ -100,8 +100,9 @@ def decode(docs: DataFrame, codec: Codec, tokens: str = "tokens", into: str = "d
 
     @F.arrow_udf("binary")
     def raw(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            flat, ends = batch.values.to_numpy(zero_copy_only=False), batch.offsets.to_numpy()
+        for batch in portions(batches):
+            flat, ends = batch.flatten().to_numpy(zero_copy_only=False), batch.offsets.to_numpy()
+            ends = ends - ends[0]
             yield pa.array([shared.value.decode(flat[a:b]) for a, b in zip(ends[:-1], ends[1:])], pa.binary())
 
     return docs.withColumn(into, raw(F.col(tokens)))

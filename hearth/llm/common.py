@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,5 +43,12 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
+def portions(batches: Iterator[pa.Array], rows: int = 500) -> Iterator[pa.Array]:
+    """Arrow batches in smaller portions, which keep a Python worker's memory low."""
+    for batch in batches:
+        for start in range(0, len(batch), rows):
+            yield batch.slice(start, rows)
+
+
 def sha256_hex(text: Column) -> Column:
     return F.sha2(F.coalesce(text, F.lit("")), 256)

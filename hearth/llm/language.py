@@ -20,7 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearth.llm.common import read_table
+from hearth.llm.common import portions, read_table
+from hearth.llm.texts import text_bytes
 
 UNKNOWN = "und"
 WINDOW = 96
@@ -124,7 +125,7 @@ class Network:
                 s += 0.01 * (g * g - s)
                 w -= speed * (m / (1 - 0.9 ** step)) / (np.sqrt(s / (1 - 0.99 ** step)) + 1e-8)
 
-    def documents(self, data: np.ndarray, ends: np.ndarray, block: int = 4096) -> tuple[np.ndarray, np.ndarray]:
+    def documents(self, data: np.ndarray, ends: np.ndarray, block: int = 2048) -> tuple[np.ndarray, np.ndarray]:
         """Per document: mean probabilities, and how many positions each language leads.
 
         ``data`` holds the documents' bytes one after another, ``ends`` where each ends.
@@ -156,8 +157,11 @@ def train(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS, steps: int = STEP
     reach = F.greatest(F.octet_length("text") - WINDOW, F.lit(0)) + 1
     places = [F.substring(data, (F.pmod(F.xxhash64("text", F.lit(k)), reach) + 1).cast("int"), F.lit(WINDOW))
               for k in range(WINDOWS_PER_DOC)]
-    rows = (labelled.where("lang is not null").where(F.col("text").rlike("\\p{L}"))
-            .select(F.xxhash64("text").alias("draw"), "lang", F.array(*places).alias("windows"))
+    labelled = labelled.where("lang is not null").where(F.col("text").rlike("\\p{L}"))
+    # A random part of twice the sample's size is drawn first, so that tasks send few rows.
+    share = min(1.0, 2 * sample_docs / max(1, labelled.count()))
+    rows = (labelled.select(F.xxhash64("text").alias("draw"), "lang", F.array(*places).alias("windows"))
+            .where(F.col("draw") <= int((share - 0.5) * (2 ** 64 - 2 ** 12)))
             .orderBy("draw", "lang").limit(sample_docs).collect())
     languages = sorted({r["lang"] for r in rows})
     if not languages:
@@ -174,10 +178,8 @@ def identify(docs: DataFrame, network: Network | None, text: str = "text", into:
 
     @F.arrow_udf(RESULT)
     def label(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            texts = batch.cast(pa.large_binary()).fill_null(b"")
-            ends = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
-            data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
+        for texts in portions(batches):
+            data, ends = text_bytes(texts)
             pooled, leads = network.documents(data, ends)
             best, rows = pooled.argmax(axis=1), np.arange(len(texts))
             languages = pa.array(network.languages).take(pa.array(best))

@@ -35,7 +35,7 @@ SHINGLE = 5
 RETAINED = 32
 SHORT_LIST = 8
 PIVOT_ROUNDS = 2
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 20
 
 
 def sketches(docs: DataFrame, k: int | None = RETAINED) -> DataFrame:

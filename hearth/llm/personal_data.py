@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearth.llm.common import read_table, words, written
+from hearth.llm.common import portions, read_table, words, written
 
 KINDS = ("email", "ip", "card", "phone", "term")
 DISCLOSURE = 0.9
@@ -98,7 +98,7 @@ FOUND = ("struct<spans:array<struct<start:int,rank:int,kind:string,end:int>>,"
 
 
 def scan(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    for batch in batches:
+    for batch in portions(batches):
         spans, near = [], []
         for value in batch:
             text = value.as_py() or ""
