@@ -8,15 +8,20 @@ by a normalised address key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hearth.functions import text as tx
 from hearth.functions.categories import valid_energy_rating
 from hearth.operators.history import history_events, with_price_details
 from hearth.operators.latest import ntz_micros, pick_per_key
+from hearth.sources.store import stored
 from hearth.sources.tables import RAW_LISTINGS, read_table
 
+log = logging.getLogger(__name__)
+
 SQFT_TO_SQM = 0.092903
 
 CLEAN_COLUMNS = [
@@ -93,15 +98,35 @@ def listing_rejects(cleaned: DataFrame) -> DataFrame:
     return cleaned.withColumn("reason", reason).where(F.col("reason").isNotNull())
 
 
-def write_clean_listings(cleaned: DataFrame, table_path: str, rejects_path: str) -> None:
-    """Replace the cleaned listings table and its rejects table."""
-    cleaned.write.mode("overwrite").parquet(table_path)
-    listing_rejects(cleaned).write.mode("overwrite").parquet(rejects_path)
+def listing_ingest_clean(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cleaned register listings: one typed row per listing link, latest crawl kept.
 
+    Writes the table ``cleaned-listings`` and, for rows that can't be loaded, ``cleaned-listings-rejects``.
+    """
+    cleaned = stored(clean_listings(read_table(spark, base_dir, "raw_listings")).select(*CLEAN_COLUMNS), "cleaned-listings")
+    stored(listing_rejects(cleaned), "cleaned-listings-rejects")
+    return cleaned
 
-def listing_ingest_clean(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Cleaned register listings: one typed row per listing link, latest crawl kept."""
-    return clean_listings(read_table(spark, base_dir, "raw_listings")).select(*CLEAN_COLUMNS)
+
+def listing_versions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each listing's history over all crawls: one version per period of equal prices and sale date.
+
+    Every crawl stamp of a url is reduced to one row first, so a version window holds
+    at most one row per crawl. Writes the table ``listing-versions``.
+    """
+    raw = read_table(spark, base_dir, "raw_listings").select(
+        "url", "crawled_at", "crawl_file", "price_changes", tx.parse_money(F.col("asking_price")).alias("asking_price"))
+    tracked = ["asking_price", "sold_price", "sold_date"]
+    crawls = pick_per_key(with_price_details(raw), ["url", "crawled_at"],
+                          [F.col(c) for c in ("crawl_file", "sold_date", "sold_price", "asking_price")], payload=tracked)
+    in_order = Window.partitionBy("url").orderBy("crawled_at")
+    state = crawls.select("url", "crawled_at", F.struct(*tracked).alias("state"))
+    changed = state.withColumn("changed", (~F.col("state").eqNullSafe(F.lag("state").over(in_order))).cast("int"))
+    versions = (changed.withColumn("version", F.sum("changed").over(in_order).cast("int")).groupBy("url", "version")
+                .agg(F.min("crawled_at").alias("valid_from"), F.min("state").alias("state"), F.count("*").alias("crawls")))
+    next_start = F.lead("valid_from").over(Window.partitionBy("url").orderBy("version"))
+    return stored(versions.select("url", "version", "valid_from", next_start.alias("valid_to"), "state.*", "crawls"),
+                  "listing-versions")
 
 
 # ---------------------------------------------------------------- price history
@@ -197,22 +222,16 @@ def canonical_listings(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def listing_enrich_load(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Canonical listings with coordinates, floor area and price per m²."""
-    return canonical_listings(spark, base_dir).select(*ENRICH_COLUMNS)
-
-
-def load_listings(listings: DataFrame, table_path: str, rejects_path: str) -> dict:
-    """Overwrite the canonical table; rows without url or address go to rejects
-    with their error text. Returns the loaded and rejected counts."""
-    err = (F.when(F.col("url").isNull(), F.lit("url is null"))
-           .when(F.col("address").isNull(), F.lit("address is null")))
-    tagged = listings.withColumn("error", err)
-    tagged.where(F.col("error").isNull()).drop("error").write.mode("overwrite").parquet(table_path)
-    tagged.where(F.col("error").isNotNull()).write.mode("overwrite").parquet(rejects_path)
-    spark = listings.sparkSession
-    loaded = spark.read.parquet(table_path).count()
-    rejected = spark.read.parquet(rejects_path).count()
-    return {"loaded": loaded, "rejected": rejected}
+    """Canonical listings with coordinates, floor area and price per m².
+
+    Writes the table ``listings``; rows without url or address go to ``listings-rejects``
+    with their reason. The numbers of both are logged.
+    """
+    every = stored(canonical_listings(spark, base_dir), "listings-staged")
+    rejects = stored(listing_rejects(every), "listings-rejects")
+    loaded = stored(every.where("url is not null and address is not null"), "listings")
+    log.info("listings: %d loaded, %d rejected", loaded.count(), rejects.count())
+    return loaded.unionByName(rejects.drop("reason")).select(*ENRICH_COLUMNS)
 
 
 def geocode_join(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -19,8 +19,10 @@ from pyspark.sql.window import Window
 
 from hearth.functions.categories import BER_CATEGORIES, KNOWN_PROPERTY_TYPES, ber_category
 from hearth.operators.radius import PAIR_KEYS, radius_join
-from hearth.plans.fields import sql_haversine
+from hearth.plans.fields import (PRICE_ADJUSTMENT_METRICS_SQL, PRICE_CHANGE_GAPS_SQL, price_adjustment_metrics,
+                                 price_change_gaps, sql_haversine)
 from hearth.plans.listings import CANONICAL_CTE_SQL, canonical_listings
+from hearth.sources.store import stored
 
 DEFAULT_AS_OF = dt.date(2025, 7, 1)
 RADII = (1, 3, 5)
@@ -36,8 +38,12 @@ NEIGHBOUR_COLUMNS = [
 
 
 def neighbour_base(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Canonical listings reduced to the columns the metrics read."""
-    return canonical_listings(spark, base_dir).select(*NEIGHBOUR_COLUMNS)
+    """Canonical listings reduced to the columns the metrics read.
+
+    They are written once, since both sides of the radius join and its count of
+    dense cells read them.
+    """
+    return stored(canonical_listings(spark, base_dir).select(*NEIGHBOUR_COLUMNS), "neighbours")
 
 
 def listing_pairs(base: DataFrame, max_km: float, subject_cols=("url", "latitude", "longitude"),
@@ -195,6 +201,38 @@ def neighbourhood_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     return profile_metrics(neighbour_base(spark, base_dir))
 
 
+# ---------------------------------------------------------------- price changes nearby
+
+def price_changes_nearby(base: DataFrame, changes: DataFrame, radii=(3, 5)) -> DataFrame:
+    """How often and how far neighbours' asking prices were changed.
+
+    ``changes`` has num_changes, total_pct and avg_gap_days by url, where known.
+    """
+    located = base.select("url", "latitude", "longitude").join(changes, "url", "left")
+    aggs, items = [], []
+    for r in radii:
+        near = F.col("km") <= r
+        total = F.when(near, F.col("n_total_pct"))
+        share = lambda part, whole: F.count(F.when(part, 1)) * 100.0 / F.nullif(F.count(whole), F.lit(0))
+        metrics = {
+            "avg_changes": F.avg(F.when(near, F.coalesce("n_num_changes", F.lit(0)))),
+            "pct_changed": share(near & (F.col("n_num_changes") > 0), F.when(near, 1)),
+            "avg_total_pct": F.avg(total),
+            "pct_dropped": share(total < 0, total),
+            "pct_minimal": share(total.between(-5, 5), total),
+            "avg_gap_days": F.avg(F.when(near, F.col("n_avg_gap_days")))}
+        aggs += [metric.alias(f"r{r}_{name}") for name, metric in metrics.items()]
+        items.append(F.struct(F.lit(r).alias("radius_km"), *[F.col(f"r{r}_{name}").alias(name) for name in metrics]))
+    return _long_rows(by_subject(listing_pairs(located, max(radii))).agg(*aggs), "s_url", items)
+
+
+def neighbourhood_price_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per listing and radius (3, 5 km): asking-price changes of the listings nearby."""
+    changes = price_adjustment_metrics(spark, base_dir).select("url", "num_changes", "total_pct").join(
+        price_change_gaps(spark, base_dir).select("url", "avg_gap_days"), "url", "full")
+    return price_changes_nearby(neighbour_base(spark, base_dir), changes)
+
+
 # ---------------------------------------------------------------- category mixes
 
 def ber_mix(base: DataFrame, radii=RADII) -> DataFrame:
@@ -581,3 +619,15 @@ agg AS (
 SELECT url, median_3km, median_10km, median_3km / NULLIF(median_10km, 0) AS ratio_3km_to_10km,
        median_10km / NULLIF(overall.m, 0) AS ratio_10km_to_overall
 FROM agg, overall"""
+
+NEIGHBOURHOOD_PRICE_CHANGES_SQL = "WITH " + _pairs_cte(5) + f""",
+adjusted AS ({PRICE_ADJUSTMENT_METRICS_SQL}),
+gaps AS ({PRICE_CHANGE_GAPS_SQL})
+SELECT p.s_url AS url, radius_km, avg(coalesce(num_changes, 0)) AS avg_changes,
+       100.0 * count(*) FILTER (num_changes > 0) / count(*) AS pct_changed, avg(total_pct) AS avg_total_pct,
+       100.0 * count(*) FILTER (total_pct < 0) / nullif(count(total_pct), 0) AS pct_dropped,
+       100.0 * count(*) FILTER (total_pct BETWEEN -5 AND 5) / nullif(count(total_pct), 0) AS pct_minimal,
+       avg(avg_gap_days) AS avg_gap_days
+FROM pairs p JOIN (VALUES (3), (5)) r(radius_km) ON p.km <= radius_km
+LEFT JOIN adjusted a ON a.url = p.n_url LEFT JOIN gaps g ON g.url = p.n_url
+GROUP BY p.s_url, radius_km"""

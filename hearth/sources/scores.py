@@ -33,14 +33,25 @@ def score_rejects(responses: DataFrame) -> DataFrame:
     return responses.where(parse_scores(F.col("body")).isNull()).select("response_id", "scored_at", "body")
 
 
-IMAGE_GLOB = "*.{png,jpg,jpeg,PNG,JPG,JPEG}"
+# How whole PNG and JPEG files begin and end, in hexadecimal digits.
+WHOLE_IMAGE = "^(89504E470D0A1A0A.*49454E44AE426082|FFD8FF.*FFD9)$"
 
 
-def encode_images(spark: SparkSession, folder: str) -> DataFrame:
-    """Image files of a folder (png/jpg/jpeg) as base64 text with the property name
-    (the file name without its extension)."""
-    files = (spark.read.format("binaryFile").option("pathGlobFilter", IMAGE_GLOB)
-             .option("recursiveFileLookup", "true").load(folder))
-    name = F.regexp_extract(F.col("path"), r"([^/]+)\.[^./]+$", 1)
-    return files.select(name.alias("property_name"), F.col("path"), F.col("length"),
-                        F.base64(F.col("content")).alias("image_base64"))
+def image_files(spark: SparkSession, folder: str) -> DataFrame:
+    """All files of a folder and those below it: file_name and content."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+    return files.select(F.regexp_extract("path", "[^/]+$", 0).alias("file_name"), "content")
+
+
+def encode_images(files: DataFrame) -> DataFrame:
+    """PNG and JPEG files, told by their ending, as base64 text with the property name.
+
+    Other columns than ``content`` stay. Files that are empty or cut short are kept
+    with ``complete`` false, so that they can be fetched again.
+    """
+    ends = F.concat(*[F.hex(F.substring("content", at, 8)) for at in (1, -8)])
+    name = F.regexp_extract("file_name", r"^(.+)\.[^.]+$", 1)
+    return files.where(F.col("file_name").rlike(r"(?i)^.+\.(png|jpe?g)$")).select(
+        *[c for c in files.columns if c != "content"], name.alias("property_name"),
+        F.base64("content").alias("image_base64"),
+        ends.rlike(WHOLE_IMAGE).alias("complete"))

@@ -54,6 +54,8 @@ VALUATION_TARGETS = _schema(
     ("beds", D), ("baths", D), ("size", D),
 )
 
+LISTING_IMAGES = _schema(("image_id", L), ("file_name", S), ("content", T.BinaryType()))
+
 SCHEMAS = {
     "raw_listings": RAW_LISTINGS,
     "listing_metadata": LISTING_METADATA,
@@ -62,6 +64,7 @@ SCHEMAS = {
     "portal_feed": PORTAL_FEED,
     "trait_scores": TRAIT_SCORES,
     "valuation_targets": VALUATION_TARGETS,
+    "listing_images": LISTING_IMAGES,
 }
 
 
