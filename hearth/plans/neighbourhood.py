@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from hearth.functions.categories import BER_CATEGORIES, KNOWN_PROPERTY_TYPES, ber_category
+from hearth.operators.percentiles import exact_percentiles
 from hearth.operators.radius import PAIR_KEYS, radius_join
 from hearth.plans.fields import (PRICE_ADJUSTMENT_METRICS_SQL, PRICE_CHANGE_GAPS_SQL, price_adjustment_metrics,
                                  price_change_gaps, sql_haversine)
@@ -448,8 +449,9 @@ def listing_activity(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def overall_median(df: DataFrame, col: str) -> float | None:
-    """Exact median of one column as a driver-side scalar (a single aggregate row)."""
-    return df.agg(F.median(col).alias("m")).first()["m"]
+    """Exact median of one column as a single number."""
+    found = exact_percentiles(df.select(F.lit(0).alias("all"), col), "all", col, [0.5]).first()
+    return found and found["quantiles"][0]
 
 
 def benchmark_ratios(base: DataFrame) -> DataFrame:

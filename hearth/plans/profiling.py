@@ -11,6 +11,7 @@ from pyspark.sql.window import Window
 
 from hearth.functions import categories as cat
 from hearth.functions import text as tx
+from hearth.operators.percentiles import exact_percentiles
 from hearth.plans.listings import CANONICAL_CTE_SQL, CLEANED_CTE_SQL, canonical_listings, clean_listings
 from hearth.sources.tables import RAW_LISTING_COLUMNS, RAW_LISTINGS, read_table
 
@@ -24,6 +25,8 @@ MODEL_INPUT_COLUMNS = ["listing_id", "address", "latitude", "longitude", "floor_
 
 CORRELATION_COLUMNS = ["sold_price", "asking_price", "beds", "baths", "floor_area_sqm"]
 
+QUARTILES = [0.25, 0.5, 0.75]
+
 IMPUTE_NUMERIC = ["beds", "baths", "floor_area_sqm", "asking_price", "latitude", "longitude"]
 IMPUTE_CATEGORICAL = ["property_type", "energy_rating"]
 
@@ -37,12 +40,12 @@ def _unpivot_long(df: DataFrame, columns: list[str]) -> DataFrame:
 def profile(df: DataFrame, columns: list[str]) -> DataFrame:
     """Count, mean, exact median and quartiles, min, max and sample std per column."""
     long = _unpivot_long(df, columns)
-    q = F.percentile(F.col("v"), [0.25, 0.5, 0.75])
     out = long.groupBy("column_name").agg(
-        F.count("v").alias("non_null"), F.avg("v").alias("mean"), q.alias("q"),
+        F.count("v").alias("non_null"), F.avg("v").alias("mean"),
         F.min("v").alias("min"), F.max("v").alias("max"), F.stddev_samp("v").alias("stddev"))
-    return out.select("column_name", "non_null", "mean", F.col("q")[1].alias("median"),
-                      F.col("q")[0].alias("p25"), F.col("q")[2].alias("p75"), "min", "max", "stddev")
+    q = F.col("quantiles")
+    return out.join(exact_percentiles(long, "column_name", "v", QUARTILES), "column_name", "left").select(
+        "column_name", "non_null", "mean", q[1].alias("median"), q[0].alias("p25"), q[2].alias("p75"), "min", "max", "stddev")
 
 
 def table_profile(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -103,13 +106,14 @@ def price_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
 def box_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Five-number summary of sale price per cleaned property type and overall ('ALL')."""
     v = _sold_prices(spark, base_dir, ["property_type"])
-    q = F.percentile(F.col("sold_price"), [0.25, 0.5, 0.75])
-    out = v.rollup("property_type").agg(
-        F.grouping("property_type").alias("g"), F.count(F.lit(1)).alias("n"),
-        F.min("sold_price").alias("min"), q.alias("q"), F.max("sold_price").alias("max"))
-    label = F.when(F.col("g") == 1, F.lit("ALL")).otherwise(F.col("property_type"))
-    return out.select(label.alias("property_type"), "n", "min", F.col("q")[0].alias("q1"),
-                      F.col("q")[1].alias("median"), F.col("q")[2].alias("q3"), "max")
+    types = F.array(F.struct(F.lit(False).alias("all"), F.col("property_type").alias("name")),
+                    F.struct(F.lit(True).alias("all"), F.lit("ALL").alias("name")))
+    rows = v.select(F.explode(types).alias("type"), "sold_price")
+    out = rows.groupBy("type").agg(F.count(F.lit(1)).alias("n"), F.min("sold_price").alias("min"),
+                                   F.max("sold_price").alias("max"))
+    found, q = exact_percentiles(rows, "type", "sold_price", QUARTILES).withColumnRenamed("type", "of"), F.col("quantiles")
+    return out.join(found, F.col("type").eqNullSafe(F.col("of"))).select(
+        F.col("type.name").alias("property_type"), "n", "min", q[0].alias("q1"), q[1].alias("median"), q[2].alias("q3"), "max")
 
 
 def correlations(df: DataFrame, columns: list[str]) -> DataFrame:
@@ -169,14 +173,15 @@ def sparse_column_report(spark: SparkSession, base_dir: str) -> DataFrame:
 def impute(df: DataFrame, numeric: list[str], categorical: list[str]) -> DataFrame:
     """Numeric NULLs -> exact column median (0 when all NULL), categorical -> 'Unknown'.
 
-    The medians come back as one aggregate row; everything else stays a
+    One median per column comes back; everything else stays a
     projection, so no shuffle touches the rows themselves.
     """
-    medians = df.agg(*[F.median(F.col(c).cast("double")).alias(c) for c in numeric]).first().asDict()
+    found = exact_percentiles(_unpivot_long(df, numeric), "column_name", "v", [0.5]).collect()
+    medians = {r["column_name"]: r["quantiles"][0] for r in found}
     cols = []
     for c in df.columns:
         if c in numeric:
-            cols.append(F.coalesce(F.col(c).cast("double"), F.lit(float(medians[c] or 0.0))).alias(c))
+            cols.append(F.coalesce(F.col(c).cast("double"), F.lit(medians.get(c, 0.0))).alias(c))
         elif c in categorical:
             cols.append(F.coalesce(F.col(c), F.lit("Unknown")).alias(c))
         else:
