@@ -14,6 +14,7 @@ have no secrets. Input columns of the same name as a result are replaced.
 from __future__ import annotations
 
 from functools import reduce
+from math import log2
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,30 +31,40 @@ WINDOW = 20
 # Least entropy in bits of a 20-character window, by the characters of the run.
 LEVELS = (("^[0-9a-fA-F]+$", 3.0), ("^[A-Za-z0-9]+$", 3.7), ("", 3.9))
 # Runs that are never secrets: plain words, numbers, joined words, identifiers of rows, placeholders.
-ALLOWED = ("^[A-Za-z]+$", "^[0-9]+$", "^[A-Za-z]+([-_/=][A-Za-z]+)+$",
+ALLOWED = ("^[A-Za-z]+$", "^[0-9]+$", "^[A-Za-z]+(?:[-_/=][A-Za-z]+)++$",
            "^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$", "(?i)example|placeholder|changeme")
 KINDS = ("assign", "access", "hex", "entropy")
 
 
 def entropy_peak(run: Column, window: int = WINDOW) -> Column:
-    """Highest Shannon entropy of a window sliding over an ASCII string."""
-    code = lambda i: F.ascii(F.substring(run, i, F.lit(1)))
-    weight = lambda c: F.when(c > 0, c * F.log2(c.cast("double"))).otherwise(0.0)
-    zero = F.struct(F.array_repeat(F.lit(0), 128).alias("counts"), F.lit(0.0).alias("sum"), F.lit(0.0).alias("peak"))
+    """Highest Shannon entropy of a window sliding over an ASCII string; 0 for a shorter string.
 
-    def slide(state: Column, i: Column) -> Column:
+    The entropy falls as the sum of c * log2(c) over the window's character counts c grows.
+    """
+    sums = [0.0] + [c * log2(c) for c in range(1, window + 2)]
+    gain = F.array(*[F.lit(after - before) for before, after in zip(sums, sums[1:])])
+    codes = F.transform(F.split(run, ""), lambda c: F.ascii(c))
+    steps = F.transform(F.array(codes), lambda c: F.zip_with(
+        c, F.slice(F.concat(F.array_repeat(F.lit(-1), window), c), F.lit(1), F.size(c)),
+        lambda enters, leaves: F.struct(enters.alias("enters"), leaves.alias("leaves"))))
+    start = F.struct(F.array_repeat(F.lit(0), 128).alias("counts"), F.lit(0.0).alias("sum"),
+                     F.lit(sums[window]).alias("least"))
+
+    def slide(state: Column, step: Column) -> Column:
         # A character enters and, once the window is full, one leaves: two counts change.
-        enters, leaves = code(i), F.when(i > window, code(i - window)).otherwise(-1)
-        changed = F.when(enters == leaves, state["sum"]).otherwise(
-            state["sum"] + weight(F.get(state["counts"], enters) + 1) - weight(F.get(state["counts"], enters))
-            + F.when(leaves >= 0, weight(F.get(state["counts"], leaves) - 1)
-                     - weight(F.get(state["counts"], leaves))).otherwise(0.0))
-        counts = F.transform(state["counts"], lambda c, at: c + (at == enters).cast("int") - (at == leaves).cast("int"))
-        entropy = F.log2(F.lit(float(window))) - changed / window
-        return F.struct(counts.alias("counts"), changed.alias("sum"),
-                        F.when(i >= window, F.greatest(state["peak"], entropy)).otherwise(0.0).alias("peak"))
-
-    return F.aggregate(F.sequence(F.lit(1), F.char_length(run)), zero, slide, lambda s: s["peak"])
+        enters, leaves, full = step["enters"], step["leaves"], step["leaves"] >= 0
+        changed = state["sum"] + F.get(gain, F.get(state["counts"], enters)) - F.when(
+            full, F.get(gain, F.get(state["counts"], leaves) - 1)).otherwise(0.0)
+        counts = F.transform(state["counts"], lambda c, at: F.when(at == enters, c + 1).when(at == leaves, c - 1).otherwise(c))
+        return F.when(enters == leaves, F.struct(
+            state["counts"].alias("counts"), state["sum"].alias("sum"), F.least(state["least"], state["sum"]).alias("least"),
+        )).otherwise(F.struct(
+            counts.alias("counts"), changed.alias("sum"),
+            F.when(full, F.least(state["least"], state["sum"])).otherwise(state["least"]).alias("least")))
+
+    peak = F.aggregate(F.get(steps, F.lit(0)), start, slide,
+                       lambda s: F.lit(log2(window)) - F.least(s["least"], s["sum"]) / window)
+    return F.when(F.char_length(run) < window, 0.0).otherwise(peak)
 
 
 def looks_random(run: Column) -> Column:
