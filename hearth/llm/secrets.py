@@ -5,7 +5,8 @@ hexadecimal runs. Beyond them, every long run of key characters is a candidate:
 window slides over it, character counts are kept up to date as it moves, and the
 run is reported when the Shannon entropy of some window reaches the level set for
 its character class. An allow-list suppresses candidates that are known to be
-harmless; so does a known form that covers half of the run or more. Everything is built from Spark's own functions.
+harmless; so does a known form that covers half of the run or more. Everything is
+built from Spark's own functions.
 
 Spans are in code points, the end exclusive. Defined results: null and empty texts
 have no secrets. Input columns of the same name as a result are replaced.
