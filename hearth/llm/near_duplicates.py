@@ -5,8 +5,8 @@ with equal sets are one class and go on as one. Inverted lists of retained value
 classes together; the sketch of the union estimates how alike two are; what passes is
 confirmed on the full sets. Groups are the connected components of the links.
 
-Two linked texts share at least half of their retained values (but for a chance below
-one in a million at 32 values). So each class enters only the lists of the rarer half of
+Two linked texts share at least half of their retained values (at 32 values, but for a
+chance of 3 in 100,000 just at 80 %, and below one in a million at 85 %). So each class enters only the lists of the rarer half of
 its values: one of them must be common, and lists of passages that many texts quote stay
 short. Short lists give all their pairs. In a long list every class is first compared
 with one pivot, for some rounds with changing pivots. Classes of lists that still hold
@@ -39,7 +39,10 @@ BLOCK_BYTES = 1 << 20
 
 
 def sketches(docs: DataFrame, k: int | None = RETAINED) -> DataFrame:
-    """Per document: n_shingles, a digest of the whole set, and its k smallest hashes (all for None)."""
+    """Per document: n_shingles, a digest of the whole set, and its k smallest hashes (all for None).
+
+    Hashes lose their lowest bit, so that as signed numbers they keep their order.
+    """
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -49,7 +52,7 @@ def sketches(docs: DataFrame, k: int | None = RETAINED) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([
                     batch["doc_id"][first:last], pa.array([len(s) for s in sets], pa.int64()),
                     pa.array([hashlib.blake2b(s, digest_size=16).digest() if len(s) else None for s in sets], pa.binary()),
-                    pa.array([s[:k].view(np.int64) for s in sets], pa.list_(pa.int64()))],
+                    pa.array([(s[:k] >> np.uint64(1)).view(np.int64) for s in sets], pa.list_(pa.int64()))],
                     ["doc_id", "n_shingles", "set_key", "sketch"])
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(

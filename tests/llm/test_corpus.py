@@ -64,6 +64,16 @@ def test_near_duplicate_groups_match_all_pairs(make_docs, odd_texts, family, per
                 len(sets[row.doc_id]), want[row.doc_id], want[row.doc_id] == row.doc_id)
 
 
+def test_contained_texts_exactly_at_the_threshold_are_linked(make_docs):
+    rng, texts = random.Random(8), []
+    for i in range(700):
+        n = 50 + 5 * (i % 7)  # shingles of the longer text; the shorter one has 80 % of them
+        words = [f"{rng.getrandbits(40):x}" for _ in range(n + 4)]
+        texts += [" ".join(words), " ".join(words[:n * 4 // 5 + 4])]
+    rows = near_duplicates.near_duplicates(make_docs(*enumerate(texts)), 80).collect()
+    assert [r.doc_id for r in rows if r.component_id != r.doc_id - r.doc_id % 2] == []
+
+
 def test_one_document_of_each_group_stays(make_docs):
     docs = make_docs((1, "a b c d e f"), (2, "A b c d e f"), (3, None), (3, None), (None, "x"))
     kept = near_duplicates.distinct_documents(docs)
