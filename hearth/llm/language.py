@@ -3,7 +3,7 @@
 The network reads a text's UTF-8 bytes in windows, forwards and backwards, and gives
 every position a probability for each language; a document's probabilities are the
 mean over all its positions. It is trained here, in numpy, by backpropagation through
-time on windows of a bounded sample of labelled documents (``SAMPLE_DOCS``). Its few
+time on windows of up to ``TEXTS_PER_LANGUAGE`` different texts of every label. Its few
 kilobytes of weights go to the executors with the tasks; each reads whole texts.
 
 Defined results: a null text, or one without a letter, is ``und`` with score 0, and so
@@ -26,7 +26,7 @@ from hearth.llm.texts import text_bytes
 UNKNOWN = "und"
 WINDOW = 96
 HIDDEN = 8
-SAMPLE_DOCS = 3000
+TEXTS_PER_LANGUAGE = 1000
 WINDOWS_PER_DOC = 4
 STEPS = 500
 RESULT = "struct<lang:string,score:double,agreement:double>"
@@ -151,25 +151,34 @@ class Network:
         return pooled / np.maximum(sizes, 1)[:, None], leads / np.maximum(sizes, 1)[:, None]
 
 
-def train(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS, steps: int = STEPS) -> Network | None:
-    """Learn from (text, lang): windows at random places of ``sample_docs`` random documents."""
+def train(labelled: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE, steps: int = STEPS) -> Network | None:
+    """Learn from (text, lang): windows at random places of random texts, as many for each language.
+
+    Copies of a text count once. A language with fewer texts gives all of them, more than once.
+    """
     data = F.encode(F.col("text"), "UTF-8")
     reach = F.greatest(F.octet_length("text") - WINDOW, F.lit(0)) + 1
     places = [F.substring(data, (F.pmod(F.xxhash64("text", F.lit(k)), reach) + 1).cast("int"), F.lit(WINDOW))
               for k in range(WINDOWS_PER_DOC)]
     labelled = labelled.where("lang is not null").where(F.col("text").rlike("\\p{L}"))
-    # A random part of twice the sample's size is drawn first, so that tasks send few rows.
-    share = min(1.0, 2 * sample_docs / max(1, labelled.count()))
-    rows = (labelled.select(F.xxhash64("text").alias("draw"), "lang", F.array(*places).alias("windows"))
-            .where(F.col("draw") <= int((share - 0.5) * (2 ** 64 - 2 ** 12)))
-            .orderBy("draw", "lang").limit(sample_docs).collect())
-    languages = sorted({r["lang"] for r in rows})
-    if not languages:
+    labelled = labelled.withColumn("draw", F.xxhash64("text"))
+    sizes = dict(labelled.groupBy("lang").agg(F.approx_count_distinct("draw")).collect())
+    if not sizes:
         return None
-    x = np.array([np.frombuffer(bytes(w).ljust(WINDOW, b" "), np.uint8) for r in rows for w in r["windows"]])
-    y = np.repeat([languages.index(r["lang"]) for r in rows], WINDOWS_PER_DOC)
-    network = Network(languages)
-    network.fit(x, y, steps)
+    # About twice as many texts as needed are drawn first, so that tasks send few rows.
+    last = {lang: int((min(1.0, 2 * texts_per_language / max(1, n)) - 0.5) * (2 ** 64 - 2 ** 12)) for lang, n in sizes.items()}
+    last = F.create_map(*[F.lit(x) for item in last.items() for x in item])
+    rows = (labelled.where(F.col("draw") <= F.element_at(last, F.col("lang")))
+            .select("lang", "draw", F.array(*places).alias("windows")).distinct().collect())
+    drawn: dict[str, list] = {lang: [] for lang in sorted(sizes)}
+    for row in sorted(rows, key=lambda r: r["draw"]):
+        if len(drawn[row["lang"]]) < texts_per_language:
+            drawn[row["lang"]].append(row["windows"])
+    most = max(map(len, drawn.values()))
+    windows = [w for texts in drawn.values() for k in range(most) for w in texts[k % len(texts)]]
+    x = np.array([np.frombuffer(bytes(w).ljust(WINDOW, b" "), np.uint8) for w in windows])
+    network = Network(list(drawn))
+    network.fit(x, np.repeat(np.arange(len(drawn)), most * WINDOWS_PER_DOC), steps)
     return network
 
 

@@ -158,6 +158,18 @@ def test_language_of_held_out_texts(make_docs):
     assert nothing is None and language.identify(make_docs((1, "x")), nothing).first().language.lang == "und"
 
 
+def test_rare_languages_are_learnt_beside_many_copies(make_docs):
+    rng = random.Random(6)
+    text = lambda syllables: " ".join("".join(rng.choices(syllables.split(), k=2)) for _ in range(40))
+    common, other, rare = "the and of ing tion er", "der und sch ung ein ch", "kwa zum bibi ngu yaku"
+    rows = [(text(common), "aa") for _ in range(200)] + [(text(other), "bb") for _ in range(200)] + [(text(rare), "cc")]
+    rows += [(copy, "aa") for copy in (text(common), text(common), text(common)) for _ in range(300)]
+    network = language.train(make_docs(*[(i, *row) for i, row in enumerate(rows)]).select("text", "lang"), 20, steps=150)
+    assert network.languages == ["aa", "bb", "cc"]
+    found = language.identify(make_docs(*enumerate([text(common), text(other), text(rare)] * 10)), network).collect()
+    assert sum(r.language.lang == ("aa", "bb", "cc")[r.doc_id % 3] for r in found) >= 28
+
+
 def test_gradients_match_small_changes():
     import numpy as np
 
