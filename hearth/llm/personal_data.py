@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearth.llm.common import portions, read_table, words, written
+from hearth.llm.common import portions, read_table, written
 
 KINDS = ("email", "ip", "card", "phone", "term")
 DISCLOSURE = 0.9
@@ -115,8 +115,8 @@ def revealing_terms(near: DataFrame, docs: DataFrame, disclosure: float) -> Data
              .where(F.col("contexts") >= CONTEXTS))
     pairs = written(pairs, "entity-terms")
     known = near.groupBy("entity").agg(F.countDistinct("row").alias("with_entity"))
-    spoken = docs.select(F.explode(F.array_distinct(F.transform(
-        words(F.col("text")), lambda w: F.regexp_extract(F.lower(w), r"[\p{L}\p{N}]{4,}", 0)))).alias("term"))
+    runs = F.regexp_extract_all("text", F.lit(r"[\p{L}\p{N}]{4,}"), F.lit(0))
+    spoken = docs.select(F.explode(F.array_distinct(F.transform(runs, lambda run: F.lower(run)))).alias("term"))
     with_term = (spoken.join(pairs.select("term").distinct(), "term", "left_semi").groupBy("term")
                  .agg(F.count("*").alias("with_term")))
     n = F.lit(float(docs.count()))
