@@ -5,7 +5,7 @@ entities. Words near them are judged by information theory: over the whole corpu
 how far does a word narrow down which entity is meant? A word that gives away more than
 ``DISCLOSURE`` of an entity's information (its pointwise mutual information with the
 entity, against the information of the entity itself) is a span too, wherever it stands
-near that entity. Sanitising replaces entities by their kind and such words by a general
+in any text. Sanitising replaces entities by their kind and such words by a general
 term.
 
 Counts are of documents; a pair of entity and word needs ``CONTEXTS`` different
@@ -76,25 +76,21 @@ def entities(text: str) -> list[tuple[int, str, int]]:
 
 
 def surroundings(text: str, spans: list[tuple[int, str, int]]) -> list[dict]:
-    """The words near each entity, with their places and a digest of all that is near."""
+    """The words near each entity, with a digest of all that is near."""
     out = []
     for start, _, end in spans:
         before = list(TERM.finditer(text, max(0, start - NEAR_CHARS), start))[-NEAR_WORDS:]
         after = list(TERM.finditer(text, end, min(len(text), end + NEAR_CHARS)))[:NEAR_WORDS]
         near = [m for m in before + after if not any(s < m.end() and m.start() < e for s, _, e in spans)]
         context = zlib.crc32(" ".join(m[0].lower() for m in near).encode())
-        out += [{"entity": text[start:end], "term": m[0].lower(), "context": context, "start": m.start(), "end": m.end()}
-                for m in near]
+        out += [{"entity": text[start:end], "term": m[0].lower(), "context": context} for m in near]
     return out
 
 
 SPAN = pa.struct([("start", pa.int32()), ("rank", pa.int32()), ("kind", pa.string()), ("end", pa.int32())])
-NEAR = pa.struct([("entity", pa.string()), ("term", pa.string()), ("context", pa.int64()), ("start", pa.int32()),
-                  ("end", pa.int32())])
-
-
-FOUND = ("struct<spans:array<struct<start:int,rank:int,kind:string,end:int>>,"
-         "near:array<struct<entity:string,term:string,context:bigint,start:int,end:int>>>")
+NEAR = pa.struct([("entity", pa.string()), ("term", pa.string()), ("context", pa.int64())])
+SPANS = "array<struct<start:int,rank:int,kind:string,end:int>>"
+FOUND = f"struct<spans:{SPANS},near:array<struct<entity:string,term:string,context:bigint>>>"
 
 
 def scan(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -108,23 +104,51 @@ def scan(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield pa.StructArray.from_arrays([pa.array(spans, pa.list_(SPAN)), pa.array(near, pa.list_(NEAR))], ["spans", "near"])
 
 
+def spoken_terms(docs: DataFrame) -> DataFrame:
+    """Rows (row, term): the different terms of each text, every run of letters and digits being one."""
+    runs = F.regexp_extract_all("text", F.lit(r"[\p{L}\p{N}]{4,}"), F.lit(0))
+    return docs.select("row", F.explode(F.array_distinct(F.transform(runs, lambda run: F.lower(run)))).alias("term"))
+
+
 def revealing_terms(near: DataFrame, docs: DataFrame, disclosure: float) -> DataFrame:
-    """Pairs (entity, term) whose term discloses the entity, from counts over the whole corpus."""
+    """The terms that disclose some entity, from counts over the whole corpus."""
     pairs = (near.groupBy("entity", "term").agg(F.countDistinct("context").alias("contexts"),
                                                 F.countDistinct("row").alias("together"))
              .where(F.col("contexts") >= CONTEXTS))
     pairs = written(pairs, "entity-terms")
     known = near.groupBy("entity").agg(F.countDistinct("row").alias("with_entity"))
-    runs = F.regexp_extract_all("text", F.lit(r"[\p{L}\p{N}]{4,}"), F.lit(0))
-    spoken = docs.select(F.explode(F.array_distinct(F.transform(runs, lambda run: F.lower(run)))).alias("term"))
-    with_term = (spoken.join(pairs.select("term").distinct(), "term", "left_semi").groupBy("term")
+    with_term = (spoken_terms(docs).join(pairs.select("term").distinct(), "term", "left_semi").groupBy("term")
                  .agg(F.count("*").alias("with_term")))
     n = F.lit(float(docs.count()))
     information = F.log2(n / F.col("with_entity"))
     given_term = F.least(F.lit(1.0), F.col("together") / F.greatest("with_term", "together"))
     return (pairs.join(known, "entity").join(with_term, "term", "left")
             .where(information + F.log2(given_term) >= disclosure * information)
-            .where(information > 0).select("entity", "term"))
+            .where(information > 0).select("term").distinct())
+
+
+def places(texts: pa.Array, terms: pa.Array) -> pa.Array:
+    """Where the given terms stand in each text, outside its entities."""
+    out = []
+    for text, held in zip(texts.to_pylist(), terms.to_pylist()):
+        held, inside, at, reach, spans = set(held), entities(text), 0, 0, []
+        for m in TERM.finditer(text):
+            while at < len(inside) and inside[at][0] < m.end():
+                reach = max(reach, inside[at][2])
+                at += 1
+            if reach <= m.start() and m[0].lower() in held:
+                spans.append({"start": m.start(), "rank": KINDS.index("term"), "kind": "term", "end": m.end()})
+        out.append(spans)
+    return pa.array(out, pa.list_(SPAN))
+
+
+def term_spans(docs: DataFrame, terms: DataFrame) -> DataFrame:
+    """Rows (row, terms): every place of the given terms, in all texts that hold one."""
+    # Once written, their sizes are known, which lets Spark choose the joins.
+    holding = spoken_terms(docs).join(written(terms, "revealing-terms"), "term")
+    holding = written(holding.groupBy("row").agg(F.collect_set("term").alias("held")), "revealing-rows")
+    found = docs.join(holding, "row").select("row", F.arrow_udf(places, SPANS)("text", "held").alias("terms"))
+    return found.dropDuplicates(["row"])
 
 
 def find_personal_data(docs: DataFrame, disclosure: float = DISCLOSURE) -> DataFrame:
@@ -132,14 +156,12 @@ def find_personal_data(docs: DataFrame, disclosure: float = DISCLOSURE) -> DataF
 
     ``row`` is a digest of doc_id and text by which the spans find back to their text.
     """
-    docs = docs.select("doc_id", F.col("text").cast("string"))
-    found = written(docs.select("doc_id", row_key().alias("row"), F.arrow_udf(scan, FOUND)("text").alias("found"))
+    docs = docs.select("doc_id", F.col("text").cast("string")).withColumn("row", row_key())
+    found = written(docs.select("doc_id", "row", F.arrow_udf(scan, FOUND)("text").alias("found"))
                     .select("doc_id", "row", "found.spans", "found.near"), "personal-data")
     near = found.select("row", F.explode("near").alias("near")).select("row", "near.*")
-    reveals = revealing_terms(near, docs, disclosure)
-    term = F.struct("start", F.lit(KINDS.index("term")).alias("rank"), F.lit("term").alias("kind"), "end")
-    terms = near.join(reveals, ["entity", "term"]).groupBy("row").agg(F.collect_set(term).alias("terms"))
-    none = F.array().cast("array<struct<start:int,rank:int,kind:string,end:int>>")
+    terms = term_spans(docs, revealing_terms(near, docs, disclosure))
+    none = F.array().cast(SPANS)
     return found.join(terms, "row", "left").select(
         "doc_id", "row", F.col("spans").alias("entities"),
         F.array_sort(F.concat("spans", F.coalesce("terms", none))).alias("spans"))
