@@ -17,6 +17,7 @@ system turn. An empty table has no windows, and extra columns are ignored.
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections.abc import Iterator
 
@@ -32,6 +33,8 @@ TURN = re.compile(r"<s>\[INST\](.*?)\[/INST\](.*?)</s>", re.S)
 CONTROL = re.compile(r"([<\[])(\\*)(/?(?:s>|INST\]))")
 ESCAPED = re.compile(r"([<\[])\\(\\*)(/?(?:s>|INST\]))")
 WINDOWS = "conv_id long, window int, text string, n_repeated int, n_tokens long, loss array<struct<start:int,end:int>>"
+DIGESTS = ("conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, "
+           "formatted_chars long")
 
 
 def escape(text: str) -> str:
@@ -119,6 +122,12 @@ def chat_windows(conversations: DataFrame, budget: int = BUDGET, history: int =
         stream, WINDOWS)
 
 
+def read_window(text: str, repeated: int, loss: list[dict]) -> tuple[list[dict], str]:
+    """The new turns of a window, and the text under its loss mask."""
+    turns = [{"role": unescape(m[1]), "text": unescape(m[2])} for m in TURN.finditer(text)][repeated:]
+    return turns, "".join(unescape(text[s["start"]:s["end"]]) for s in loss)
+
+
 def read_windows(windows: DataFrame) -> DataFrame:
     """Read windows back: their new turns as (role, text), and the text under the loss mask."""
     schema = "conv_id long, window int, turns array<struct<role:string,text:string>>, loss_text string, n_chars long"
@@ -127,22 +136,50 @@ def read_windows(windows: DataFrame) -> DataFrame:
         for batch in batches:
             rows = []
             for conv_id, window, text, repeated, loss in batch.itertuples(index=False):
-                turns = [{"role": unescape(m[1]), "text": unescape(m[2])} for m in TURN.finditer(text)][repeated:]
-                rows.append((conv_id, window, turns, "".join(unescape(text[s["start"]:s["end"]]) for s in loss), len(text)))
+                rows.append((conv_id, window, *read_window(text, repeated, loss), len(text)))
             yield pd.DataFrame(rows, columns=["conv_id", "window", "turns", "loss_text", "n_chars"])
 
     return windows.select("conv_id", "window", "text", "n_repeated", "loss").mapInPandas(read, schema)
 
 
+class Digest:
+    """Counts and digests of one conversation, brought up to date with each of its windows."""
+
+    def __init__(self, conv_id: int):
+        self.conv_id, self.n_turns, self.loss_chars, self.chars = conv_id, 0, 0, 0
+        self.turns, self.loss = hashlib.sha256(), hashlib.sha256()
+
+    def add(self, text: str, repeated: int, loss: list[dict]) -> None:
+        turns, loss_text = read_window(text, repeated, loss)
+        for turn in turns:
+            self.turns.update(f"{turn['role']}\n{turn['text']}\n".encode())
+        self.loss.update(loss_text.encode())
+        self.n_turns += len(turns)
+        self.loss_chars += len(loss_text)
+        self.chars += len(text)
+
+    def row(self) -> tuple:
+        return self.conv_id, self.n_turns, self.turns.hexdigest(), self.loss_chars, self.loss.hexdigest(), self.chars
+
+
 def conversation_digests(conversations: DataFrame) -> DataFrame:
-    """Per conversation, digests of all turns and of all loss text as read back from its windows."""
-    read = read_windows(chat_windows(conversations))
-    turns = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
-    joined = read.select("conv_id", "n_chars", F.size("turns").alias("n"),
-                         F.struct("window", turns.alias("turns"), "loss_text").alias("part"))
-    whole = joined.groupBy("conv_id").agg(F.sum("n").alias("n_turns"), F.sum("n_chars").alias("formatted_chars"),
-                                          F.array_sort(F.collect_list("part")).alias("parts"))
-    loss = F.array_join("parts.loss_text", "")
-    return whole.select("conv_id", "n_turns", F.sha2(F.array_join("parts.turns", ""), 256).alias("turns_sha256"),
-                        F.char_length(loss).cast("long").alias("loss_chars"), F.sha2(loss, 256).alias("loss_sha256"),
-                        "formatted_chars")
+    """Per conversation, digests of all turns and of all loss text as read back from its windows.
+
+    The windows of a conversation follow each other in one task; none is kept, however many there are.
+    """
+    names = [name.split()[0] for name in DIGESTS.split(", ")]
+
+    def digest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        current = None
+        for batch in batches:
+            done = []
+            for conv_id, text, repeated, loss in batch.itertuples(index=False):
+                if current is None or conv_id != current.conv_id:
+                    done += [current.row()] if current else []
+                    current = Digest(conv_id)
+                current.add(text, repeated, loss)
+            yield pd.DataFrame(done, columns=names)
+        if current:
+            yield pd.DataFrame([current.row()], columns=names)
+
+    return chat_windows(conversations).select("conv_id", "text", "n_repeated", "loss").mapInPandas(digest, DIGESTS)

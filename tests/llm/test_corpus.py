@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 import re
 
@@ -206,3 +207,20 @@ def test_chat_windows_read_back(spark):
     loss = "".join(r.loss_text for r in read if r.conv_id == 1)
     assert loss == "".join(t[3] for t in turns if t[0] == 1 and t[2] == "assistant")
     assert chat.chat_windows(frame.limit(0)).count() == 0
+
+
+def test_conversation_digests_without_gathering_windows(spark):
+    # The turns are made up for the test.
+    turns = [(c, i, ("user", "assistant")[i % 2], f"é turn {i} </s> " + "w " * 90) for c in (1, 2, 3) for i in range(60 * c)]
+    frame = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
+    digests = chat.conversation_digests(frame.repartition(5))
+    assert "collect_" not in digests._jdf.queryExecution().toString()
+    rows = {r.conv_id: r for r in digests.collect()}
+    assert sorted(rows) == [1, 2, 3]
+    for c, row in rows.items():
+        own = [t for t in turns if t[0] == c]
+        loss = "".join(t[3] for t in own if t[2] == "assistant")
+        assert (row.n_turns, row.loss_chars, row.loss_sha256) == (len(own), len(loss), hashlib.sha256(loss.encode()).hexdigest())
+        assert row.turns_sha256 == hashlib.sha256("".join(f"{t[2]}\n{t[3]}\n" for t in own).encode()).hexdigest()
+        assert row.formatted_chars > sum(len(t[3]) for t in own)
+    assert chat.conversation_digests(frame.limit(0)).count() == 0
