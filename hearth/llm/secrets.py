@@ -31,9 +31,14 @@ CANDIDATE = "(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}"
 WINDOW = 20
 # Least entropy in bits of a 20-character window, by the characters of the run.
 LEVELS = (("^[0-9a-fA-F]+$", 3.0), ("^[A-Za-z0-9]+$", 3.7), ("", 3.9))
-# Runs that are never secrets: plain words, numbers, joined words, identifiers of rows, placeholders.
-ALLOWED = ("^[A-Za-z]+$", "^[0-9]+$", "^[A-Za-z]+(?:[-_/=][A-Za-z]+)++$",
-           "^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$", "(?i)example|placeholder|changeme")
+# Runs that are never secrets: numbers and identifiers of rows.
+ALLOWED = ("^[0-9]+$", "^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$")
+# Letters in the case of words, also of several written together: plain, Capital, UPPER, camelCase, parseURL, IDs.
+WORD = "[A-Z]*[a-z]*(?:[A-Z]+[a-z]{2,})*+[A-Z]*s?"
+JOINED_WORDS = f"^{WORD}(?:[-_/=]{WORD})*+$"
+CAMEL_CASE = "^[A-Z]*[a-z]+(?:[A-Z]+[a-z]{2,})++[A-Z]*s?$"
+# The part between separators that says it is a placeholder; what stands beside it may still be a secret.
+PLACEHOLDER = ("(?i)(?:^|[-+/_=]|(?<=[-+/_=]))[A-Za-z0-9]*?(?:example|placeholder|changeme)[A-Za-z0-9]*+[-+/_=]?")
 KINDS = ("assign", "access", "hex", "entropy")
 
 
@@ -69,9 +74,18 @@ def entropy_peak(run: Column, window: int = WINDOW) -> Column:
 
 
 def looks_random(run: Column) -> Column:
+    """Whether some window of a run is random, placeholders left out."""
+    return F.exists(F.split(run, PLACEHOLDER), part_looks_random)
+
+
+def part_looks_random(run: Column) -> Column:
+    """Words that are joined have many different letters together, so each is judged by itself."""
     level = reduce(lambda rest, rule: F.when(run.rlike(rule[0]), rule[1]).otherwise(rest), reversed(LEVELS), F.lit(99.0))
     allowed = reduce(lambda a, b: a | b, [run.rlike(pattern) for pattern in ALLOWED])
-    return F.when(allowed, False).otherwise(entropy_peak(run) >= level)
+    random_word = F.exists(F.split(run, "[-_/=]"), lambda w: (F.char_length(w) >= WINDOW) & ~w.rlike(CAMEL_CASE) & (
+        entropy_peak(w) >= LEVELS[1][1]))
+    return (F.when(allowed | (F.char_length(run) < WINDOW), False).when(run.rlike(JOINED_WORDS), random_word)
+            .otherwise(entropy_peak(run) >= level))
 
 
 def matches(text: Column, pattern: str, kind: str, keep=None, group: int = 0) -> Column:
