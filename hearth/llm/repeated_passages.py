@@ -4,7 +4,8 @@ A byte goes when some string of ``LENGTH`` bytes covers it that also starts in a
 document with a smaller doc_id. To find these strings, texts are cut into overlapping
 pieces, each dealt to the shard that the smallest hash inside its strings names: equal
 strings always meet in one shard, and a text travels about three times over instead of
-fifty. Pieces that recur inside one task's documents are settled there, so a passage that
+fifty. Hashes are of 8 bytes; where so many strings have the same smallest one that they
+would outgrow a shard, they are dealt by longer parts, and at last by the whole string. Pieces that recur inside one task's documents are settled there, so a passage that
 a third of all documents quote reaches its shard once per task.
 
 A shard keeps an index family of logarithmically many levels. Documents come in batches
@@ -31,7 +32,7 @@ from hearth.llm.common import read_table
 from hearth.llm.texts import BASE, RANDOM, blocks, mixed, powers, text_bytes
 
 LENGTH = 50
-GRAM = 8
+GRAMS = (8, 16)
 BLOCK_BYTES = 2 << 20
 TASK_BYTES = 8 << 20
 SHARD_BYTES = 4 << 20
@@ -54,26 +55,75 @@ def unpacked(data: bytes, n: int, columns: int) -> np.ndarray:
     return table
 
 
-def smallest_in_string(data: np.ndarray, length: int) -> np.ndarray:
+def smallest_in_string(data: np.ndarray, length: int, gram: int) -> np.ndarray:
     """For each string of ``length`` bytes, the smallest hash of the grams inside it."""
     h, size = RANDOM[data], 1
-    while size < GRAM:
+    while size < gram:
         h = h[:-size] * powers(size + 1)[size] + h[size:]
         size *= 2
     low = (mixed(h) >> np.uint64(32)).astype(np.uint32)
-    width, span = length - GRAM + 1, 1
+    width, span = length - gram + 1, 1
     while 2 * span <= width:
         low = np.minimum(low[:-span], low[span:])
         span *= 2
     return np.minimum(low[:len(low) - (width - span)], low[width - span:])
 
 
-def cut_pieces(docs: np.ndarray, data: np.ndarray, ends: np.ndarray, shards: int,
-               length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where runs of equal values start, and how long each is."""
+    heads = np.flatnonzero(np.append(True, values[1:] != values[:-1]))
+    return heads, np.diff(np.append(heads, len(values)))
+
+
+def count_grams(batches: Iterator[pa.RecordBatch], share: float, length: int) -> Iterator[pa.RecordBatch]:
+    """Rows (gram, low, n): hashes that are the smallest one of at least half of ``share`` of a block's strings."""
+    for batch in batches:
+        data, ends = text_bytes(batch["text"])
+        for first, last in blocks(ends, BLOCK_BYTES):
+            part = data[ends[first]:ends[last]]
+            for gram in [g for g in GRAMS if g <= length <= len(part)]:
+                low = smallest_in_string(part, length, gram)
+                heads, sizes = runs(low)
+                values, place = np.unique(low[heads], return_inverse=True)
+                counts = np.bincount(place, sizes).astype(np.int64)
+                many = counts >= share * len(low) / 2
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(many.sum(), gram)), pa.array(values[many].astype(np.int64)), pa.array(counts[many])],
+                    ["gram", "low", "n"])
+
+
+def frequent_grams(docs: DataFrame, total: int, length: int) -> dict[int, np.ndarray]:
+    """By gram size, all hashes that are the smallest one of ``SHARD_BYTES`` strings or more.
+
+    Blocks leave out less than half of that number, so none is missed. There are at most
+    a few for each shard.
+    """
+    counts = docs.select("text").mapInArrow(lambda batches: count_grams(batches, SHARD_BYTES / max(1, total), length),
+                                            "gram long, low long, n long")
+    rows = counts.groupBy("gram", "low").agg(F.sum("n").alias("n")).where(F.col("n") >= SHARD_BYTES / 2).collect()
+    return {gram: np.array([r["low"] for r in rows if r["gram"] == gram], np.uint32) for gram in GRAMS}
+
+
+def string_shards(data: np.ndarray, length: int, shards: int, frequent: dict[int, np.ndarray]) -> np.ndarray:
+    """The shard of each string, which depends on nothing but its bytes."""
+    name, left = None, None
+    for gram in [g for g in GRAMS if g <= length]:
+        low = smallest_in_string(data, length, gram)
+        heads, sizes = runs(low)
+        many = np.repeat(np.isin(low[heads], frequent[gram]), sizes)
+        name, left = (low, many) if name is None else (np.where(left, low, name), left & many)
+        if not left.any():
+            return (name % np.uint32(shards)).astype(np.int32)
+    whole = (string_keys(data, length) >> np.uint64(32)).astype(np.uint32)
+    return (np.where(left, whole, name) % np.uint32(shards)).astype(np.int32)
+
+
+def cut_pieces(docs: np.ndarray, data: np.ndarray, ends: np.ndarray, shards: int, length: int,
+               frequent: dict[int, np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Runs of strings that belong to one shard: shard, document index, first and last + 1 string."""
     if len(data) < length:
         return (np.zeros(0, np.int64),) * 4
-    shard = (smallest_in_string(data, length) % np.uint32(shards)).astype(np.int32)
+    shard = string_shards(data, length, shards, frequent)
     for start, end in zip(ends[:-1].tolist(), ends[1:].tolist()):
         shard[max(start, end - length + 1):end] = -1
     edge = np.flatnonzero(np.diff(shard, prepend=-2))
@@ -83,7 +133,8 @@ def cut_pieces(docs: np.ndarray, data: np.ndarray, ends: np.ndarray, shards: int
     return shard[edge], np.searchsorted(ends, edge, "right") - 1, edge, last
 
 
-def deal(batches: Iterator[pa.RecordBatch], shards: int, length: int) -> Iterator[pa.RecordBatch]:
+def deal(batches: Iterator[pa.RecordBatch], shards: int, length: int,
+         frequent: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
     """Cut documents (doc_id, text) into pieces, a row for each shard and some megabytes of text."""
     waiting, size = [], 0
     for batch in batches:
@@ -92,13 +143,13 @@ def deal(batches: Iterator[pa.RecordBatch], shards: int, length: int) -> Iterato
             waiting.append(batch.slice(first, last - first))
             size += int(ends[last] - ends[first])
             if size >= TASK_BYTES:
-                yield dealt(pa.Table.from_batches(waiting), shards, length)
+                yield dealt(pa.Table.from_batches(waiting), shards, length, frequent)
                 waiting, size = [], 0
     if waiting:
-        yield dealt(pa.Table.from_batches(waiting), shards, length)
+        yield dealt(pa.Table.from_batches(waiting), shards, length, frequent)
 
 
-def dealt(texts: pa.Table, shards: int, length: int) -> pa.RecordBatch:
+def dealt(texts: pa.Table, shards: int, length: int, frequent: dict[int, np.ndarray]) -> pa.RecordBatch:
     texts = texts.sort_by("doc_id").combine_chunks()
     ids = texts["doc_id"].to_numpy()
     all_data, all_ends = text_bytes(texts["text"].combine_chunks())
@@ -107,7 +158,7 @@ def dealt(texts: pa.Table, shards: int, length: int) -> pa.RecordBatch:
     for low, high in blocks(all_ends, BLOCK_BYTES):
         data, ends = all_data[all_ends[low]:all_ends[high]], all_ends[low:high + 1] - all_ends[low]
         raw, cut_end, cut_doc = data.tobytes(), -1, -1
-        shard, owner, first, last = cut_pieces(ids, data, ends, shards, length)
+        shard, owner, first, last = cut_pieces(ids, data, ends, shards, length, frequent)
         places = first - ends[owner]
         for s, doc, at, a, b in zip(shard.tolist(), ids[low + owner].tolist(), places.tolist(), first.tolist(),
                                     (last + (length - 1)).tolist()):
@@ -227,7 +278,8 @@ def find_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id is not null")
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = max(1, total // SHARD_BYTES)
-    pieces = docs.mapInArrow(lambda batches: deal(batches, shards, length), PIECES)
+    frequent = frequent_grams(docs, total, length)
+    pieces = docs.mapInArrow(lambda batches: deal(batches, shards, length, frequent), PIECES)
     cuts = pieces.groupBy("shard").applyInArrow(lambda table: search_shard(table, length), "doc_id long, cuts array<long>")
     return cuts.groupBy("doc_id").agg(F.flatten(F.collect_list("cuts")).alias("cuts"))
 

@@ -6,6 +6,7 @@ import hashlib
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -104,6 +105,22 @@ def test_repeated_passages_match_a_scan(make_docs, odd_texts, family, small, mon
     assert repeated_passages.without_repeats(make_docs((1, "x")).limit(0)).count() == 0
 
 
+def test_strings_around_a_frequent_word_are_spread_over_shards(make_docs, monkeypatch):
+    monkeypatch.setattr(repeated_passages, "SHARD_BYTES", 20_000)
+    rng = np.random.default_rng(3)
+    letters = rng.integers(97, 123, 400_000).astype(np.uint8)
+    at = int(repeated_passages.smallest_in_string(letters, 8, 8).argmin())
+    word = letters[at:at + 8].tobytes().decode()  # its hash is smaller than nearly all others
+    texts = [" ".join(f"{rng.integers(2 ** 60):x} {word}" for _ in range(100)) for _ in range(300)]
+    docs, total = make_docs(*enumerate(texts)).select("doc_id", "text"), sum(map(len, texts))
+    shards = total // 20_000
+    frequent = repeated_passages.frequent_grams(docs, total, 50)
+    data = np.frombuffer("".join(texts).encode(), np.uint8)
+    largest = lambda found: np.bincount(repeated_passages.string_shards(data, 50, shards, found)).max()
+    assert largest({gram: np.zeros(0, np.uint32) for gram in repeated_passages.GRAMS}) > 0.9 * total
+    assert largest(frequent) < 3 * 20_000
+
+
 def test_budgets_share_all_words_and_stop_at_three_epochs():
     budget = mixing.source_budgets([("b", 100), ("a", 10), (None, 1000), ("c", 0)])
     assert budget["a"] == 30 and budget["c"] == 0
@@ -172,8 +189,6 @@ def test_rare_languages_are_learnt_beside_many_copies(make_docs):
 
 
 def test_gradients_match_small_changes():
-    import numpy as np
-
     rng = np.random.default_rng(0)
     part = language.Direction(rng, 3)
     part.bytes, part.state = part.bytes.astype(np.float64), part.state.astype(np.float64)
