@@ -1,12 +1,10 @@
 """Neighbourhood market metrics: for each listing, aggregates over all listings
 within r km (the listing itself included).
 
-Every query here is one radius join at the largest radius it needs, followed
-by a single ``groupBy(subject)`` whose aggregates are conditional on distance
-and date (``when(km <= r & date >= ...)``). All radii and windows therefore
-share one pair set and one shuffle; partial aggregation runs before the
-shuffle. Listings without coordinates never enter the join and are added back
-with a union (no join), carrying zero counts and NULL metrics.
+Every job names its metrics (radius, value, days looked back) and measures them in
+one pass of :func:`hearth.operators.nearby.nearby`. Values that depend on the
+neighbour alone are columns added first by :func:`with_measures`. Listings without
+coordinates come back with zero counts and NULL metrics, where a job reports them.
 """
 
 from __future__ import annotations
@@ -15,11 +13,10 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
-from hearth.functions.categories import BER_CATEGORIES, KNOWN_PROPERTY_TYPES, ber_category
+from hearth.functions.categories import ber_category, ber_scale15
+from hearth.operators.nearby import Metric, day_number, nearby
 from hearth.operators.percentiles import exact_percentiles
-from hearth.operators.radius import PAIR_KEYS, radius_join
 from hearth.plans.fields import (PRICE_ADJUSTMENT_METRICS_SQL, PRICE_CHANGE_GAPS_SQL, price_adjustment_metrics,
                                  price_change_gaps, sql_haversine)
 from hearth.plans.listings import CANONICAL_CTE_SQL, canonical_listings
@@ -29,8 +26,7 @@ DEFAULT_AS_OF = dt.date(2025, 7, 1)
 RADII = (1, 3, 5)
 WINDOW_DAYS = (30, 90, 180)
 INCOME = 50000.0
-# Subjects per join task before a grid cell is split into salted sub-cells.
-MAX_SUBJECTS_PER_TASK = 1000
+MEDIAN = 0.5
 
 NEIGHBOUR_COLUMNS = [
     "url", "latitude", "longitude", "sold_price", "sold_date", "asking_price", "first_list_date",
@@ -41,116 +37,74 @@ NEIGHBOUR_COLUMNS = [
 def neighbour_base(spark: SparkSession, base_dir: str) -> DataFrame:
     """Canonical listings reduced to the columns the metrics read.
 
-    They are written once, since both sides of the radius join and its count of
-    dense cells read them.
+    They are written once, since both sides of a neighbourhood read them.
     """
     return stored(canonical_listings(spark, base_dir).select(*NEIGHBOUR_COLUMNS), "neighbours")
 
 
-def listing_pairs(base: DataFrame, max_km: float, subject_cols=("url", "latitude", "longitude"),
-                  subject_where: Column | None = None,
-                  neighbour_where: Column | None = None) -> DataFrame:
-    """(subject, neighbour, km) for all neighbours within ``max_km``.
-
-    Subject columns get an ``s_`` prefix, neighbour columns ``n_``.
-    ``neighbour_where`` drops neighbours that cannot contribute to any metric
-    before the join, so they never become pairs.
-    """
-    cols = list(dict.fromkeys(["url", "latitude", "longitude", *subject_cols]))
-    subj = base
-    if subject_where is not None:
-        subj = subj.where(subject_where)
-    nb = base
-    if neighbour_where is not None:
-        nb = nb.where(neighbour_where)
-    s = subj.select(*[F.col(c).alias(f"s_{c}") for c in cols])
-    n = nb.select(*[F.col(c).alias(f"n_{c}") for c in base.columns])
-    return radius_join(s, n, max_km, "s_latitude", "s_longitude", "n_latitude", "n_longitude",
-                       subject_id="s_url", max_per_task=MAX_SUBJECTS_PER_TASK)
-
-
-def by_subject(pairs: DataFrame, *extra: str):
-    """Group pairs per subject; the grid keys ride along so no new shuffle is needed."""
-    return pairs.groupBy(*PAIR_KEYS, "s_url", *extra)
-
-
-def _without_coords(base: DataFrame) -> DataFrame:
-    return base.where(F.col("latitude").isNull() | F.col("longitude").isNull())
-
-
-def _with_coords(base: DataFrame) -> DataFrame:
+def with_measures(base: DataFrame) -> DataFrame:
+    """Add what metrics take from a neighbour: day numbers, derived prices and groups."""
+    sold, asking, asked = F.col("sold_price"), F.col("asking_price"), F.col("asking_price") != 0
+    return base.withColumns({
+        "sold_day": day_number(F.col("sold_date")),
+        "list_day": day_number(F.col("first_list_date")),
+        "days_on_market": F.datediff("sold_date", "first_list_date"),
+        "sold_per_sqm": F.when(F.col("floor_area_sqm") > 0, sold / F.col("floor_area_sqm")),
+        "price_delta": sold - asking,
+        "sold_to_asking": F.when(asked, sold / asking),
+        "change_pct": F.when(asked, (sold - asking) / asking * 100),
+        "pct_above_asking": F.when(asked, F.when(sold > asking, 100.0).when(sold.isNotNull(), 0.0)),
+        "active": F.when(sold.isNull(), 1),
+        "active_asking": F.when(sold.isNull(), asking),
+        "letter": ber_category(F.col("energy_rating")),
+        "ber15": ber_scale15(F.col("energy_rating")),
+        "sold_month": F.date_format("sold_date", "yyyy-MM"),
+        "priced_month": F.when(sold.isNotNull(), F.date_format("sold_date", "yyyy-MM")),
+        "month_number": F.month("sold_date").cast("string"),
+    })
+
+
+def located(base: DataFrame) -> DataFrame:
     return base.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
 
 
-def _all_subjects(base: DataFrame, agg: DataFrame) -> DataFrame:
-    """Every listing with coordinates, with its aggregates when it had neighbours.
-
-    Needed when neighbours were filtered before the join, so a subject may
-    have no pair at all (not even itself).
-    """
-    subjects = _with_coords(base).select(F.col("url").alias("s_url"))
-    return subjects.join(agg, "s_url", "left")
-
-
-def _long_rows(agg: DataFrame, key: str, items: list[Column]) -> DataFrame:
-    """Wide per-subject aggregates -> long rows, one per struct in ``items``."""
-    return agg.select(F.col(key).alias("url"), F.explode(F.array(*items)).alias("x")).select("url", "x.*")
-
+def sold_and_located(base: DataFrame) -> DataFrame:
+    """Subjects of the metrics that look back from a listing's own sale."""
+    return located(base.where(F.col("sold_date").isNotNull()))
 
-def _days_on_market() -> Column:
-    return F.datediff(F.col("n_sold_date"), F.col("n_first_list_date"))
 
+def long_rows(wide: DataFrame, items: list[Column]) -> DataFrame:
+    """Wide metrics of a listing -> long rows, one per struct in ``items``."""
+    return wide.select("url", F.explode(F.array(*items)).alias("x")).select("url", "x.*")
 
-def _ppsqm_sold() -> Column:
-    return F.when(F.col("n_floor_area_sqm") > 0, F.col("n_sold_price") / F.col("n_floor_area_sqm"))
 
-
-def _empty(items: list[tuple[str, str]]) -> list[Column]:
-    return [F.lit(None).cast(t).alias(n) for n, t in items]
+def median_of(values: Column) -> Column:
+    """Median of an array without NULLs; NULL if it is empty."""
+    ordered, n = F.array_sort(values), F.size(values)
+    middle = lambda place: F.get(ordered, F.floor(place).cast("int"))
+    return ((middle((n - 1) / 2) + middle(n / 2)) / 2.0).cast("double")
 
 
 # ---------------------------------------------------------------- window metrics
 
 def window_metrics(base: DataFrame, as_of: dt.date = DEFAULT_AS_OF, radii=RADII,
                    days=WINDOW_DAYS) -> DataFrame:
-    """Sale-market metrics per listing, radius and day window (anchor = as_of).
-
-    Only listings sold inside the widest window can count, so the others are
-    dropped before the join.
-    """
-    recent = F.col("sold_date") >= F.date_sub(F.lit(as_of), max(days))
-    pairs = listing_pairs(base, max(radii), neighbour_where=recent)
-    aggs = []
+    """Sale-market metrics per listing, radius and day window (anchor = as_of)."""
+    base = with_measures(base)
+    subjects = base.withColumns({f"since_{n}": day_number(F.lit(as_of)) - n for n in days})
+    metrics = {}
     for r in radii:
         for n in days:
-            cond = (F.col("km") <= r) & (F.col("n_sold_date") >= F.date_sub(F.lit(as_of), n))
-            p = f"r{r}_d{n}_"
-            aggs += [
-                F.median(F.when(cond, F.col("n_sold_price"))).alias(p + "median_sold_price"),
-                F.avg(F.when(cond, F.col("n_asking_price"))).alias(p + "avg_asking_price"),
-                F.count(F.when(cond, F.col("n_sold_price"))).alias(p + "num_sold"),
-                F.avg(F.when(cond, _days_on_market())).alias(p + "avg_days_on_market"),
-                F.median(F.when(cond, _ppsqm_sold())).alias(p + "median_price_per_sqm"),
-            ]
-    agg = _all_subjects(base, by_subject(pairs).agg(*aggs))
-    metrics = ["median_sold_price", "avg_asking_price", "num_sold", "avg_days_on_market",
-               "median_price_per_sqm"]
-
-    def metric(r, n, m):
-        c = F.col(f"r{r}_d{n}_{m}")
-        return (F.coalesce(c, F.lit(0).cast("bigint")) if m == "num_sold" else c).alias(m)
-
-    items = [F.struct(F.lit(r).alias("radius_km"), F.lit(n).alias("days"),
-                      *[metric(r, n, m) for m in metrics])
-             for r in radii for n in days]
-    found = _long_rows(agg, "s_url", items)
-    combos = F.array(*[F.struct(F.lit(r).alias("radius_km"), F.lit(n).alias("days")) for r in radii for n in days])
-    missing = (_without_coords(base).select("url", F.explode(combos).alias("c"))
-               .select("url", "c.radius_km", "c.days",
-                       *_empty([("median_sold_price", "double"), ("avg_asking_price", "double")]),
-                       F.lit(0).cast("bigint").alias("num_sold"),
-                       *_empty([("avg_days_on_market", "double"), ("median_price_per_sqm", "double")])))
-    return found.unionByName(missing)
+            window = {"km": r, "day": "sold_day", "since": f"since_{n}"}
+            metrics |= {f"median_sold_price_{r}_{n}": Metric(MEDIAN, value="sold_price", **window),
+                        f"avg_asking_price_{r}_{n}": Metric("mean", value="asking_price", **window),
+                        f"num_sold_{r}_{n}": Metric("count", value="sold_price", **window),
+                        f"avg_days_on_market_{r}_{n}": Metric("mean", value="days_on_market", **window),
+                        f"median_price_per_sqm_{r}_{n}": Metric(MEDIAN, value="sold_per_sqm", **window)}
+    names = ["median_sold_price", "avg_asking_price", "num_sold", "avg_days_on_market", "median_price_per_sqm"]
+    return long_rows(nearby(subjects, base, metrics), [
+        F.struct(F.lit(r).alias("radius_km"), F.lit(n).alias("days"), *[F.col(f"{m}_{r}_{n}").alias(m) for m in names])
+        for r in radii for n in days])
 
 
 def neighbourhood_window_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -161,40 +115,18 @@ def neighbourhood_window_metrics(spark: SparkSession, base_dir: str) -> DataFram
 # ---------------------------------------------------------------- profile
 
 def profile_metrics(base: DataFrame, radii=RADII) -> DataFrame:
-    pairs = listing_pairs(base, max(radii))
-    aggs = []
-    for r in radii:
-        w = F.col("km") <= r
-        p = f"r{r}_"
-        aggs += [
-            F.count(F.when(w, F.lit(1))).alias(p + "nearby_count"),
-            F.avg(F.when(w, F.col("n_floor_area_sqm"))).alias(p + "avg_property_size"),
-            F.median(F.when(w, F.col("n_beds"))).alias(p + "median_beds"),
-            F.median(F.when(w, F.col("n_baths"))).alias(p + "median_baths"),
-            F.median(F.when(w, F.col("n_sold_price"))).alias(p + "median_sold"),
-            F.avg(F.when(w, F.col("n_sold_price"))).alias(p + "avg_sold"),
-            F.avg(F.when(w, F.col("n_asking_price"))).alias(p + "avg_asking"),
-        ]
-    agg = by_subject(pairs).agg(*aggs)
-    items = []
+    metrics = {}
     for r in radii:
-        p = f"r{r}_"
-        growth = F.when(F.col(p + "avg_asking") != 0,
-                        (F.col(p + "avg_sold") / F.col(p + "avg_asking") - 1) * 100)
-        items.append(F.struct(
-            F.lit(r).alias("radius_km"), F.col(p + "nearby_count").alias("nearby_count"),
-            F.col(p + "avg_property_size").alias("avg_property_size"),
-            F.col(p + "median_beds").cast("double").alias("median_beds"),
-            F.col(p + "median_baths").cast("double").alias("median_baths"),
-            (F.col(p + "median_sold") / INCOME).alias("price_to_income_ratio"),
-            growth.alias("price_growth_rate")))
-    found = _long_rows(agg, "s_url", items)
-    missing = (_without_coords(base).select("url", F.explode(F.array(*[F.lit(r) for r in radii])).alias("radius_km"))
-               .select("url", "radius_km", F.lit(0).cast("bigint").alias("nearby_count"),
-                       *_empty([("avg_property_size", "double"), ("median_beds", "double"),
-                                ("median_baths", "double"), ("price_to_income_ratio", "double"),
-                                ("price_growth_rate", "double")])))
-    return found.unionByName(missing)
+        metrics |= {f"count_{r}": Metric("count", r), f"size_{r}": Metric("mean", r, "floor_area_sqm"),
+                    f"beds_{r}": Metric(MEDIAN, r, "beds"), f"baths_{r}": Metric(MEDIAN, r, "baths"),
+                    f"median_sold_{r}": Metric(MEDIAN, r, "sold_price"), f"avg_sold_{r}": Metric("mean", r, "sold_price"),
+                    f"avg_asking_{r}": Metric("mean", r, "asking_price")}
+    growth = lambda r: F.when(F.col(f"avg_asking_{r}") != 0, (F.col(f"avg_sold_{r}") / F.col(f"avg_asking_{r}") - 1) * 100)
+    return long_rows(nearby(base, base, metrics), [F.struct(
+        F.lit(r).alias("radius_km"), F.col(f"count_{r}").alias("nearby_count"), F.col(f"size_{r}").alias("avg_property_size"),
+        F.col(f"beds_{r}").alias("median_beds"), F.col(f"baths_{r}").alias("median_baths"),
+        (F.col(f"median_sold_{r}") / INCOME).alias("price_to_income_ratio"), growth(r).alias("price_growth_rate"))
+        for r in radii])
 
 
 def neighbourhood_profile(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -209,22 +141,16 @@ def price_changes_nearby(base: DataFrame, changes: DataFrame, radii=(3, 5)) -> D
 
     ``changes`` has num_changes, total_pct and avg_gap_days by url, where known.
     """
-    located = base.select("url", "latitude", "longitude").join(changes, "url", "left")
-    aggs, items = [], []
-    for r in radii:
-        near = F.col("km") <= r
-        total = F.when(near, F.col("n_total_pct"))
-        share = lambda part, whole: F.count(F.when(part, 1)) * 100.0 / F.nullif(F.count(whole), F.lit(0))
-        metrics = {
-            "avg_changes": F.avg(F.when(near, F.coalesce("n_num_changes", F.lit(0)))),
-            "pct_changed": share(near & (F.col("n_num_changes") > 0), F.when(near, 1)),
-            "avg_total_pct": F.avg(total),
-            "pct_dropped": share(total < 0, total),
-            "pct_minimal": share(total.between(-5, 5), total),
-            "avg_gap_days": F.avg(F.when(near, F.col("n_avg_gap_days")))}
-        aggs += [metric.alias(f"r{r}_{name}") for name, metric in metrics.items()]
-        items.append(F.struct(F.lit(r).alias("radius_km"), *[F.col(f"r{r}_{name}").alias(name) for name in metrics]))
-    return _long_rows(by_subject(listing_pairs(located, max(radii))).agg(*aggs), "s_url", items)
+    total = F.col("total_pct")
+    share = lambda part: F.when(part, 100.0).otherwise(0.0)
+    base = located(base.select("url", "latitude", "longitude")).join(changes, "url", "left").withColumns({
+        "avg_changes": F.coalesce("num_changes", F.lit(0)), "pct_changed": share(F.col("num_changes") > 0),
+        "avg_total_pct": total, "pct_dropped": F.when(total.isNotNull(), share(total < 0)),
+        "pct_minimal": F.when(total.isNotNull(), share(total.between(-5, 5)))})
+    names = ["avg_changes", "pct_changed", "avg_total_pct", "pct_dropped", "pct_minimal", "avg_gap_days"]
+    found = nearby(base, base, {f"{m}_{r}": Metric("mean", r, m) for r in radii for m in names})
+    return long_rows(found, [F.struct(F.lit(r).alias("radius_km"), *[F.col(f"{m}_{r}").alias(m) for m in names])
+                             for r in radii])
 
 
 def neighbourhood_price_changes(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -236,95 +162,50 @@ def neighbourhood_price_changes(spark: SparkSession, base_dir: str) -> DataFrame
 
 # ---------------------------------------------------------------- category mixes
 
-def ber_mix(base: DataFrame, radii=RADII) -> DataFrame:
-    """Share of neighbours per energy letter (and 'Unknown'), categories present only."""
-    pairs = listing_pairs(base, max(radii)).withColumn("cat", ber_category(F.col("n_energy_rating")))
-    aggs = []
-    for r in radii:
-        w = F.col("km") <= r
-        aggs.append(F.count(F.when(w, F.lit(1))).alias(f"r{r}_all"))
-        for c in BER_CATEGORIES:
-            aggs.append(F.count(F.when(w & (F.col("cat") == c), F.lit(1))).alias(f"r{r}_{c}"))
-    agg = by_subject(pairs).agg(*aggs)
-    items = [F.struct(F.lit(r).alias("radius_km"), F.lit(c).alias("ber_category"),
-                      F.col(f"r{r}_{c}").alias("n"), F.col(f"r{r}_all").alias("total"))
-             for r in radii for c in BER_CATEGORIES]
-    rows = _long_rows(agg, "s_url", items).where(F.col("n") > 0)
-    return rows.select("url", "radius_km", "ber_category", (F.col("n") * 100.0 / F.col("total")).alias("pct"))
-
+def shares(counts: Column) -> Column:
+    """A map of counts as a map of percentages of their sum."""
+    total = F.aggregate(F.map_values(counts), F.lit(0).cast("bigint"), lambda a, b: a + b)
+    return F.transform_values(counts, lambda _, n: n * 100.0 / total)
 
-def neighbourhood_ber_mix(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per listing and radius: percentage of neighbours in each energy letter."""
-    return ber_mix(neighbour_base(spark, base_dir))
 
+def mix(base: DataFrame, column: str, name: str, radii=RADII) -> DataFrame:
+    """Per listing and radius, the share of neighbours of each text in ``column``; those present only."""
+    found = nearby(base, base, {f"n_{r}": Metric("counts", r, by=column) for r in radii})
+    rows = long_rows(found, [F.struct(F.lit(r).alias("radius_km"), shares(F.col(f"n_{r}")).alias("pct")) for r in radii])
+    return rows.select("url", "radius_km", F.explode("pct").alias(name, "pct"))
 
-def type_mix(base: DataFrame, radii=RADII) -> DataFrame:
-    """Share of typed neighbours per property type, types present only.
 
-    Types are open-ended, so counts are grouped by (subject, radius, type) and
-    then gathered per (subject, radius); the second shuffle moves only one row
-    per type present, not the pairs.
-    """
-    pairs = listing_pairs(base, max(radii)).where(F.col("n_property_type").isNotNull())
-    per_radius = pairs.select(*PAIR_KEYS, "s_url", "n_property_type",
-                              F.explode(F.filter(F.array(*[F.lit(r) for r in radii]),
-                                                 lambda r: F.col("km") <= r)).alias("radius_km"))
-    counts = (per_radius.groupBy(*PAIR_KEYS, "s_url", "radius_km", "n_property_type")
-              .agg(F.count(F.lit(1)).alias("n")))
-    totals = F.sum("n").over(Window.partitionBy(*PAIR_KEYS, "s_url", "radius_km"))
-    return counts.select(F.col("s_url").alias("url"), "radius_km",
-                         F.col("n_property_type").alias("property_type"),
-                         (F.col("n") * 100.0 / totals).alias("pct"))
+def neighbourhood_ber_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per listing and radius: percentage of neighbours in each energy letter (and 'Unknown')."""
+    return mix(with_measures(neighbour_base(spark, base_dir)), "letter", "ber_category")
 
 
 def neighbourhood_type_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per listing and radius: percentage of typed neighbours of each property type."""
-    return type_mix(neighbour_base(spark, base_dir))
+    return mix(neighbour_base(spark, base_dir), "property_type", "property_type")
 
 
 # ---------------------------------------------------------------- neighbour prices
 
-PRICE_FEATURES = ["avg_sold_price", "median_sold_price", "avg_asking_price", "median_asking_price",
-                  "avg_price_delta", "median_price_delta", "avg_price_per_sqm", "median_price_per_sqm",
-                  "avg_bedrooms", "avg_bathrooms"]
+PRICE_FEATURES = {
+    "avg_sold_price": ("mean", "sold_price"), "median_sold_price": (MEDIAN, "sold_price"),
+    "avg_asking_price": ("mean", "asking_price"), "median_asking_price": (MEDIAN, "asking_price"),
+    "avg_price_delta": ("mean", "price_delta"), "median_price_delta": (MEDIAN, "price_delta"),
+    "avg_price_per_sqm": ("mean", "price_per_square_meter"), "median_price_per_sqm": (MEDIAN, "price_per_square_meter"),
+    "avg_bedrooms": ("mean", "beds"), "avg_bathrooms": ("mean", "baths"),
+}
 
 
-def _price_feature_aggs(r: float, prefix: str) -> list[Column]:
-    w = F.col("km") <= r
-    delta = F.col("n_sold_price") - F.col("n_asking_price")
-    v = {"sold_price": F.col("n_sold_price"), "asking_price": F.col("n_asking_price"),
-         "price_delta": delta, "price_per_sqm": F.col("n_price_per_square_meter")}
-    out = []
-    for name, c in v.items():
-        out += [F.avg(F.when(w, c)).alias(f"{prefix}avg_{name}"),
-                F.median(F.when(w, c)).alias(f"{prefix}median_{name}")]
-    out += [F.avg(F.when(w, F.col("n_beds"))).alias(f"{prefix}avg_bedrooms"),
-            F.avg(F.when(w, F.col("n_baths"))).alias(f"{prefix}avg_bathrooms")]
-    return out
+def price_features_wide(base: DataFrame, radii=RADII) -> DataFrame:
+    """Neighbour price features as columns ``{feature}_within_{r}km``, one row per url."""
+    base = with_measures(base)
+    return nearby(base, base, {f"{name}_within_{r}km": Metric(how, r, value)
+                               for r in radii for name, (how, value) in PRICE_FEATURES.items()})
 
 
 def price_features(base: DataFrame, radii=RADII) -> DataFrame:
-    pairs = listing_pairs(base, max(radii))
-    aggs = [a for r in radii for a in _price_feature_aggs(r, f"r{r}_")]
-    agg = by_subject(pairs).agg(*aggs)
-    items = [F.struct(F.lit(r).alias("radius_km"), *[F.col(f"r{r}_{m}").alias(m) for m in PRICE_FEATURES])
-             for r in radii]
-    found = _long_rows(agg, "s_url", items)
-    missing = (_without_coords(base).select("url", F.explode(F.array(*[F.lit(r) for r in radii])).alias("radius_km"))
-               .select("url", "radius_km", *_empty([(m, "double") for m in PRICE_FEATURES])))
-    return found.unionByName(missing)
-
-
-def price_features_wide(base: DataFrame, radii=RADII) -> DataFrame:
-    """Neighbour price features as columns ``{feature}_within_{r}km``, one row per url."""
-    pairs = listing_pairs(base, max(radii))
-    aggs = [a for r in radii for a in _price_feature_aggs(r, f"r{r}_")]
-    agg = by_subject(pairs).agg(*aggs)
-    cols = [F.col(f"r{r}_{m}").alias(f"{m}_within_{r}km") for r in radii for m in PRICE_FEATURES]
-    found = agg.select(F.col("s_url").alias("url"), *cols)
-    missing = _without_coords(base).select("url", *[F.lit(None).cast("double").alias(f"{m}_within_{r}km")
-                                                    for r in radii for m in PRICE_FEATURES])
-    return found.unionByName(missing)
+    return long_rows(price_features_wide(base, radii), [
+        F.struct(F.lit(r).alias("radius_km"), *[F.col(f"{m}_within_{r}km").alias(m) for m in PRICE_FEATURES]) for r in radii])
 
 
 def neighbour_price_features(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -335,13 +216,10 @@ def neighbour_price_features(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- seasonal / velocity / trends
 
 def seasonal_counts(base: DataFrame, radius: float = 5) -> DataFrame:
-    pairs = listing_pairs(base, radius, neighbour_where=F.col("sold_date").isNotNull())
-    m = F.month(F.col("n_sold_date"))
-    agg = by_subject(pairs).agg(*[F.count(F.when(m == i, F.lit(1))).alias(f"m{i}") for i in range(1, 13)])
-    agg = _all_subjects(base, agg)
-    items = [F.struct(F.lit(i).alias("month_number"),
-                      F.coalesce(F.col(f"m{i}"), F.lit(0).cast("bigint")).alias("sales")) for i in range(1, 13)]
-    return _long_rows(agg, "s_url", items)
+    base = with_measures(located(base))
+    found = nearby(base, base, {"months": Metric("counts", radius, by="month_number")})
+    count = lambda i: F.coalesce(F.try_element_at("months", F.lit(str(i))), F.lit(0).cast("bigint"))
+    return long_rows(found, [F.struct(F.lit(i).alias("month_number"), count(i).alias("sales")) for i in range(1, 13)])
 
 
 def seasonal_sales_counts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -349,27 +227,20 @@ def seasonal_sales_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return seasonal_counts(neighbour_base(spark, base_dir))
 
 
-def _sold_subjects() -> Column:
-    return F.col("sold_date").isNotNull()
+def half_year_before(date: Column) -> Column:
+    return day_number(F.add_months(date, -6))
 
 
 def velocity(base: DataFrame) -> DataFrame:
     """Average monthly nearby sales in the six months before each sale (3 and 5 km)."""
-    pairs = listing_pairs(base, 5, subject_cols=("url", "latitude", "longitude", "sold_date"),
-                          subject_where=_sold_subjects(), neighbour_where=_sold_subjects())
-    since = F.col("n_sold_date") >= F.add_months(F.col("s_sold_date"), -6)
-    monthly = (pairs.where(since)
-               .groupBy(*PAIR_KEYS, "s_url", F.date_trunc("month", F.col("n_sold_date")).alias("month"))
-               .agg(F.count(F.when(F.col("km") <= 3, F.lit(1))).alias("c3"),
-                    F.count(F.lit(1)).alias("c5")))
-    per = monthly.groupBy(*PAIR_KEYS, "s_url").agg((F.sum("c3") / 6.0).alias("per_month_3km"),
-                                       (F.sum("c5") / 6.0).alias("per_month_5km"),
-                                       F.median("c5").alias("median_monthly_5km"))
-    # every sold subject is its own neighbour inside its window, so each one has a row
-    p3, p5 = F.col("per_month_3km"), F.col("per_month_5km")
-    return per.select(F.col("s_url").alias("url"), p3.alias("per_month_3km"), p5.alias("per_month_5km"),
-                      (p5 - p3).alias("diff_5_minus_3"),
-                      F.col("median_monthly_5km").cast("double").alias("median_monthly_5km"))
+    base = with_measures(base)
+    window = {"day": "sold_day", "since": "half_year"}
+    found = nearby(sold_and_located(base).withColumn("half_year", half_year_before(F.col("sold_date"))), base, {
+        "n3": Metric("count", 3, **window), "n5": Metric("count", 5, **window),
+        "months": Metric("counts", 5, by="sold_month", **window)})
+    p3, p5 = F.col("n3") / 6.0, F.col("n5") / 6.0
+    return found.select("url", p3.alias("per_month_3km"), p5.alias("per_month_5km"), (p5 - p3).alias("diff_5_minus_3"),
+                        median_of(F.map_values("months")).alias("median_monthly_5km"))
 
 
 def sales_velocity(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -377,19 +248,46 @@ def sales_velocity(spark: SparkSession, base_dir: str) -> DataFrame:
     return velocity(neighbour_base(spark, base_dir))
 
 
+def monthly_sales_nearby(base: DataFrame) -> DataFrame:
+    """Sales around each sold listing month by month: six months back at 3 km, 180 days back at 5 km."""
+    base = with_measures(base)
+    subjects = sold_and_located(base).withColumns({
+        "since_3": half_year_before(F.col("sold_date")), "since_5": day_number(F.col("sold_date")) - 180})
+    metrics = {}
+    for r in (3, 5):
+        window = {"km": r, "day": "sold_day", "since": f"since_{r}"}
+        metrics |= {f"sales_{r}": Metric("counts", by="sold_month", **window),
+                    f"priced_{r}": Metric("counts", by="priced_month", **window),
+                    f"spent_{r}": Metric("sums", value="sold_price", by="priced_month", **window)}
+    rows = long_rows(nearby(subjects, base, metrics), [
+        F.struct(F.lit(r).alias("radius_km"), *[F.col(f"{m}_{r}").alias(m) for m in ("sales", "priced", "spent")])
+        for r in (3, 5)]).select("*", F.explode("sales").alias("month", "n"))
+    mean = F.try_element_at("spent", F.col("month")) / F.try_element_at("priced", F.col("month"))
+    return rows.select("url", "radius_km", F.to_date("month", "yyyy-MM").alias("month"), F.col("n").alias("sales"),
+                       mean.alias("avg_sold_price"))
+
+
+def nearby_monthly_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per sold listing, radius (3, 5 km) and month with sales nearby: their number and mean price."""
+    return monthly_sales_nearby(neighbour_base(spark, base_dir))
+
+
 def _pct_change(new: Column, old: Column) -> Column:
     return F.when(old != 0, (new - old) / old * 100)
 
 
+def days_before_sale(base: DataFrame, *days: int) -> DataFrame:
+    """Sold listings with a column ``before_{n}`` for each day to look back to."""
+    return sold_and_located(base).withColumns({f"before_{n}": day_number(F.col("sold_date")) - n for n in days})
+
+
 def trend_change(base: DataFrame) -> DataFrame:
-    pairs = listing_pairs(base, 5, subject_cols=("url", "latitude", "longitude", "sold_date"),
-                          subject_where=_sold_subjects(), neighbour_where=_sold_subjects())
-    s, d = F.col("s_sold_date"), F.col("n_sold_date")
-    recent = F.avg(F.when(d >= F.date_sub(s, 30), F.col("n_sold_price")))
-    earlier = F.avg(F.when((d >= F.date_sub(s, 210)) & (d < F.date_sub(s, 180)), F.col("n_sold_price")))
-    agg = by_subject(pairs).agg(recent.alias("recent_avg"), earlier.alias("earlier_avg"))
-    return agg.select(F.col("s_url").alias("url"), "recent_avg", "earlier_avg",
-                      _pct_change(F.col("recent_avg"), F.col("earlier_avg")).alias("pct_change"))
+    base = with_measures(base)
+    price = {"how": "mean", "km": 5, "value": "sold_price", "day": "sold_day"}
+    found = nearby(days_before_sale(base, 30, 210, 181), base, {
+        "recent_avg": Metric(since="before_30", **price),
+        "earlier_avg": Metric(since="before_210", until="before_181", **price)})
+    return found.withColumn("pct_change", _pct_change(F.col("recent_avg"), F.col("earlier_avg")))
 
 
 def market_trend_change(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -398,26 +296,21 @@ def market_trend_change(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def trend_windows(base: DataFrame, radii=(3, 5), days=(30, 90)) -> DataFrame:
-    pairs = listing_pairs(base, max(radii), subject_cols=("url", "latitude", "longitude", "sold_date"),
-                          subject_where=_sold_subjects(), neighbour_where=_sold_subjects())
-    s, d = F.col("s_sold_date"), F.col("n_sold_date")
-    aggs = []
+    base = with_measures(base)
+    subjects = days_before_sale(base, 0, *days, *[2 * n for n in days], *[n + 1 for n in days])
+    metrics = {}
     for r in radii:
         for n in days:
-            w = F.col("km") <= r
-            rec = w & (d >= F.date_sub(s, n)) & (d <= s)
-            prev = w & (d >= F.date_sub(s, 2 * n)) & (d < F.date_sub(s, n))
-            aggs += [F.avg(F.when(rec, F.col("n_sold_price"))).alias(f"r{r}_d{n}_recent"),
-                     F.avg(F.when(prev, F.col("n_sold_price"))).alias(f"r{r}_d{n}_prev")]
-    agg = by_subject(pairs).agg(*aggs)
+            price = {"how": "mean", "km": r, "value": "sold_price", "day": "sold_day"}
+            metrics |= {f"recent_{r}_{n}": Metric(since=f"before_{n}", until="before_0", **price),
+                        f"previous_{r}_{n}": Metric(since=f"before_{2 * n}", until=f"before_{n + 1}", **price)}
     items = []
     for r in radii:
         for n in days:
-            rec, prev = F.col(f"r{r}_d{n}_recent"), F.col(f"r{r}_d{n}_prev")
-            items.append(F.struct(F.lit(r).alias("radius_km"), F.lit(n).alias("days"),
-                                  rec.alias("recent_avg"), prev.alias("previous_avg"),
-                                  _pct_change(rec, prev).alias("trend_pct")))
-    return _long_rows(agg, "s_url", items)
+            recent, previous = F.col(f"recent_{r}_{n}"), F.col(f"previous_{r}_{n}")
+            items.append(F.struct(F.lit(r).alias("radius_km"), F.lit(n).alias("days"), recent.alias("recent_avg"),
+                                  previous.alias("previous_avg"), _pct_change(recent, previous).alias("trend_pct")))
+    return long_rows(nearby(subjects, base, metrics), items)
 
 
 def price_trend_windows(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -426,21 +319,15 @@ def price_trend_windows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def activity(base: DataFrame, as_of: dt.date = DEFAULT_AS_OF, radius: float = 3) -> DataFrame:
-    pairs = listing_pairs(base, radius, subject_cols=("url", "latitude", "longitude", "sold_date"))
-    anchor = F.coalesce(F.col("s_sold_date"), F.lit(as_of))
-    active = F.col("n_sold_price").isNull()
-    agg = by_subject(pairs).agg(
-        F.count(F.when(active, F.lit(1))).alias("num_active"),
-        F.median(F.when(active, F.col("n_asking_price"))).alias("median_active_asking"),
-        F.count(F.when(F.col("n_first_list_date") >= F.date_sub(anchor, 30), F.lit(1))).alias("new_listings_30d"),
-        F.count(F.lit(1)).alias("_all"))
-    found = agg.select(F.col("s_url").alias("url"), "num_active", "median_active_asking", "new_listings_30d",
-                       (F.col("num_active") * 100.0 / F.col("_all")).alias("pct_active"))
-    missing = _without_coords(base).select("url", F.lit(0).cast("bigint").alias("num_active"),
-                                           F.lit(None).cast("double").alias("median_active_asking"),
-                                           F.lit(0).cast("bigint").alias("new_listings_30d"),
-                                           F.lit(None).cast("double").alias("pct_active"))
-    return found.unionByName(missing)
+    base = with_measures(base)
+    month_before = day_number(F.coalesce("sold_date", F.lit(as_of))) - 30
+    found = nearby(base.withColumn("month_before", month_before), base, {
+        "num_active": Metric("count", radius, "active"),
+        "median_active_asking": Metric(MEDIAN, radius, "active_asking"),
+        "new_listings_30d": Metric("count", radius, day="list_day", since="month_before"),
+        "all": Metric("count", radius)})
+    pct = F.col("num_active") * 100.0 / F.nullif(F.col("all"), F.lit(0))
+    return found.withColumn("pct_active", pct).drop("all")
 
 
 def listing_activity(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -448,6 +335,34 @@ def listing_activity(spark: SparkSession, base_dir: str) -> DataFrame:
     return activity(neighbour_base(spark, base_dir))
 
 
+def sale_date_metrics(base: DataFrame) -> DataFrame:
+    base = with_measures(base)
+    near = {"km": 3, "day": "sold_day", "since": "before_90"}
+    wide = {"km": 5, "day": "sold_day", "since": "before_180"}
+    new = {"km": 3, "day": "list_day", "since": "before_90"}
+    found = nearby(days_before_sale(base, 90, 180), base, {
+        "new_listings": Metric("count", **new),
+        "types": Metric("counts", by="property_type", **new),
+        "p75_sold_a": Metric(0.75, value="sold_price", **near),
+        "p75_sold_b": Metric(0.75, value="sold_price", **wide),
+        "median_asking_a": Metric(MEDIAN, value="asking_price", **near),
+        "median_change_a": Metric(MEDIAN, value="change_pct", **near),
+        "median_change_b": Metric(MEDIAN, value="change_pct", **wide),
+        "median_ratio_b": Metric(MEDIAN, value="sold_to_asking", **wide),
+        "median_ber_b": Metric(MEDIAN, value="ber15", **wide)})
+    return found.select("url", "new_listings", median_of(F.map_values("types")).alias("median_type_count"),
+                        "p75_sold_a", "p75_sold_b", "median_asking_a", "median_change_a", "median_change_b",
+                        "median_ratio_b", "median_ber_b")
+
+
+def sale_date_market(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per sold listing, the market around it at its own sale: supply, upper prices, price changes, ratings, types.
+
+    Columns ending in _a look 90 days back within 3 km, those in _b 180 days within 5 km.
+    """
+    return sale_date_metrics(neighbour_base(spark, base_dir))
+
+
 def overall_median(df: DataFrame, col: str) -> float | None:
     """Exact median of one column as a single number."""
     found = exact_percentiles(df.select(F.lit(0).alias("all"), col), "all", col, [0.5]).first()
@@ -455,19 +370,11 @@ def overall_median(df: DataFrame, col: str) -> float | None:
 
 
 def benchmark_ratios(base: DataFrame) -> DataFrame:
-    overall = overall_median(base, "sold_price")
-    pairs = listing_pairs(base, 10, neighbour_where=F.col("sold_price").isNotNull())
-    agg = _all_subjects(base, by_subject(pairs).agg(
-        F.median(F.when(F.col("km") <= 3, F.col("n_sold_price"))).alias("median_3km"),
-        F.median(F.col("n_sold_price")).alias("median_10km")))
-    ov = F.lit(overall).cast("double")
-    found = agg.select(F.col("s_url").alias("url"), "median_3km", "median_10km",
-                       F.try_divide(F.col("median_3km"), F.nullif(F.col("median_10km"), F.lit(0.0))).alias("ratio_3km_to_10km"),
-                       F.try_divide(F.col("median_10km"), F.nullif(ov, F.lit(0.0))).alias("ratio_10km_to_overall"))
-    missing = _without_coords(base).select("url", *_empty([("median_3km", "double"), ("median_10km", "double"),
-                                                          ("ratio_3km_to_10km", "double"),
-                                                          ("ratio_10km_to_overall", "double")]))
-    return found.unionByName(missing)
+    overall = F.lit(overall_median(base, "sold_price")).cast("double")
+    found = nearby(base, base, {f"median_{r}km": Metric(MEDIAN, r, "sold_price") for r in (3, 10)})
+    ratio = lambda a, b: F.try_divide(a, F.nullif(b, F.lit(0.0)))
+    return found.select("*", ratio(F.col("median_3km"), F.col("median_10km")).alias("ratio_3km_to_10km"),
+                        ratio(F.col("median_10km"), overall).alias("ratio_10km_to_overall"))
 
 
 def price_benchmark_ratios(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -633,3 +540,33 @@ SELECT p.s_url AS url, radius_km, avg(coalesce(num_changes, 0)) AS avg_changes,
 FROM pairs p JOIN (VALUES (3), (5)) r(radius_km) ON p.km <= radius_km
 LEFT JOIN adjusted a ON a.url = p.n_url LEFT JOIN gaps g ON g.url = p.n_url
 GROUP BY p.s_url, radius_km"""
+
+SALE_DATE_MARKET_SQL = "WITH " + _pairs_cte(5) + """,
+sales AS (
+  SELECT *, (sold_price - asking_price) / nullif(asking_price, 0) * 100 AS change,
+         sold_price / nullif(asking_price, 0) AS ratio, nullif(list_position(
+           ['G', 'F', 'E2', 'E1', 'D2', 'D1', 'C3', 'C2', 'C1', 'B3', 'B2', 'B1', 'A3', 'A2', 'A1'],
+           upper(energy_rating)), 0) AS ber
+  FROM pairs WHERE s_sold_date IS NOT NULL),
+types AS (
+  SELECT s_url, median(n) AS median_type_count
+  FROM (SELECT s_url, property_type, count(*) AS n FROM sales
+        WHERE km <= 3 AND first_list_date >= s_sold_date - 90 AND property_type IS NOT NULL GROUP BY ALL)
+  GROUP BY s_url)
+SELECT s_url AS url, count(*) FILTER (km <= 3 AND first_list_date >= s_sold_date - 90) AS new_listings,
+       any_value(median_type_count) AS median_type_count,
+       quantile_cont(sold_price, 0.75) FILTER (km <= 3 AND sold_date >= s_sold_date - 90) AS p75_sold_a,
+       quantile_cont(sold_price, 0.75) FILTER (sold_date >= s_sold_date - 180) AS p75_sold_b,
+       median(asking_price) FILTER (km <= 3 AND sold_date >= s_sold_date - 90) AS median_asking_a,
+       median(change) FILTER (km <= 3 AND sold_date >= s_sold_date - 90) AS median_change_a,
+       median(change) FILTER (sold_date >= s_sold_date - 180) AS median_change_b,
+       median(ratio) FILTER (sold_date >= s_sold_date - 180) AS median_ratio_b,
+       median(ber) FILTER (sold_date >= s_sold_date - 180) AS median_ber_b
+FROM sales LEFT JOIN types USING (s_url) GROUP BY s_url"""
+
+NEARBY_MONTHLY_SALES_SQL = "WITH " + _pairs_cte(5) + """
+SELECT s_url AS url, r.radius_km, CAST(date_trunc('month', sold_date) AS DATE) AS month, count(*) AS sales,
+       avg(sold_price) AS avg_sold_price
+FROM pairs JOIN (VALUES (3), (5)) r(radius_km) ON km <= r.radius_km
+WHERE sold_date >= CASE r.radius_km WHEN 3 THEN CAST(s_sold_date - INTERVAL 6 MONTH AS DATE) ELSE s_sold_date - 180 END
+GROUP BY ALL"""
