@@ -36,12 +36,6 @@ BER_CATEGORIES = BER_LETTERS + ["Unknown"]
 APARTMENT_TYPES = ["apartment", "studio", "duplex"]
 HOUSE_TYPES = ["semi-d", "terrace", "detached", "end of terrace", "bungalow", "townhouse"]
 
-# Cleaned property types seen on the register, used for fixed-width pivots.
-KNOWN_PROPERTY_TYPES = [
-    "Apartment", "Bungalow", "Detached", "Duplex", "End Of Terrace", "Houses",
-    "Semi-D", "Site", "Studio", "Terrace", "Townhouse",
-]
-
 
 def _lookup(mapping: dict, key: Column) -> Column:
     m = F.create_map(*[F.lit(x) for x in chain.from_iterable(mapping.items())])
