@@ -215,6 +215,26 @@ def measured(metrics: dict[str, Metric]):
     return work
 
 
+def by_cell(subjects: DataFrame, neighbours: DataFrame, km: float, work, schema: str) -> DataFrame:
+    """Run ``work(subjects, neighbours)`` on Arrow tables of the subjects of one cell and all neighbours within ``km``.
+
+    Subjects have a column ``subject``; both sides have latitude and longitude, neither NULL. Neighbours
+    farther away come along, so ``work`` measures distances itself.
+    """
+    cell = lambda keys: keys(F.col("latitude"), F.col("longitude"), km)
+    at_home = subjects.withColumn("cell", cell(home_key))
+    parts = at_home.groupBy("cell").agg(F.ceil(F.count("*") / SUBJECTS_PER_TASK).cast("int").alias("parts"))
+    part = F.pmod(F.xxhash64("subject"), F.col("parts")).cast("int")
+    at_home = at_home.join(parts, "cell").withColumn("part", part)
+    # toDF gives the columns an identity of their own, as both sides may come from one table.
+    around = (neighbours.toDF(*neighbours.columns).withColumn("cell", F.explode(cell(around_keys))).join(parts, "cell")
+              .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))))
+    # A fixed number of partitions: inputs are small next to the work that they cause.
+    tasks = int(subjects.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    at_home, around = (df.drop("parts").repartition(tasks, "cell", "part") for df in (at_home, around))
+    return at_home.groupBy("cell", "part").cogroup(around.groupBy("cell", "part")).applyInArrow(work, schema)
+
+
 def nearby(subjects: DataFrame, neighbours: DataFrame, metrics: dict[str, Metric], key: str = "url") -> DataFrame:
     """One row per subject: ``key`` and all ``metrics`` of the neighbours around it.
 
@@ -225,22 +245,11 @@ def nearby(subjects: DataFrame, neighbours: DataFrame, metrics: dict[str, Metric
     bounds = sorted({c for m in metrics.values() for c in (m.since, m.until) if c})
     values = sorted({c for m in metrics.values() for c in (m.value, m.day, m.by) if c})
     placed = F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
-    lat, lon = F.col("latitude"), F.col("longitude")
     s = subjects.select(F.col(key).alias("subject"), "latitude", "longitude", *bounds)
-    at_home = s.where(placed).withColumn("cell", home_key(lat, lon, max_km))
-    parts = at_home.groupBy("cell").agg(F.ceil(F.count("*") / SUBJECTS_PER_TASK).cast("int").alias("parts"))
-    part = F.pmod(F.xxhash64("subject"), F.col("parts")).cast("int").alias("part")
-    at_home = at_home.join(parts, "cell").select("*", part)
-    # toDF gives the columns an identity of their own, as both sides may come from one table.
-    around = (neighbours.select("latitude", "longitude", *values).toDF("latitude", "longitude", *values).where(placed)
-              .withColumn("cell", F.explode(around_keys(lat, lon, max_km))).join(parts, "cell")
-              .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))))
-    # A fixed number of partitions: inputs are small next to the work that they cause.
-    tasks = int(subjects.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    at_home, around = (df.drop("parts").repartition(tasks, "cell", "part") for df in (at_home, around))
+    n = neighbours.select("latitude", "longitude", *values)
     schema = f"subject {subjects.schema[key].dataType.simpleString()}, " + ", ".join(
         f"`{name}` {m.type}" for name, m in metrics.items())
-    found = at_home.groupBy("cell", "part").cogroup(around.groupBy("cell", "part")).applyInArrow(measured(metrics), schema)
+    found = by_cell(s.where(placed), n.where(placed), max_km, measured(metrics), schema)
     empty = {"bigint": F.lit(0), "double": F.lit(None)}
     missing = s.where(~placed).select("subject", *[
         empty.get(m.type, F.create_map()).cast(m.type).alias(name) for name, m in metrics.items()])
