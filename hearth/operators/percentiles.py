@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hearth.sources.store import stored
+from hearth.sources.store import staged
 
 # The summary's rank error is at most 1 / ACCURACY of a group; smaller groups are ordered whole.
 ACCURACY = 10_000
@@ -22,7 +22,7 @@ def exact_percentiles(rows: DataFrame, key: str, value: str, shares: Sequence[fl
 
     NULL values don't count; a key without others has no row.
     """
-    values = stored(rows.select(F.col(key).alias("key"), F.col(value).cast("double").alias("v")).where("v is not null"),
+    values = staged(rows.select(F.col(key).alias("key"), F.col(value).cast("double").alias("v")).where("v is not null"),
                     "percentile-values")
     ends = [min(1.0, max(0.0, share + side * 3 / accuracy)) for share in shares for side in (-1, 1)]
     summary = values.groupBy("key").agg(F.count("*").alias("n"), F.min("v").alias("least"), F.max("v").alias("most"),

@@ -17,7 +17,7 @@ from hearth.functions import text as tx
 from hearth.functions.categories import valid_energy_rating
 from hearth.operators.history import history_events, with_price_details
 from hearth.operators.latest import ntz_micros, pick_per_key
-from hearth.sources.store import stored
+from hearth.sources.store import staged, stored
 from hearth.sources.tables import RAW_LISTINGS, read_table
 
 log = logging.getLogger(__name__)
@@ -227,7 +227,7 @@ def listing_enrich_load(spark: SparkSession, base_dir: str) -> DataFrame:
     Writes the table ``listings``; rows without url or address go to ``listings-rejects``
     with their reason. The numbers of both are logged.
     """
-    every = stored(canonical_listings(spark, base_dir), "listings-staged")
+    every = staged(canonical_listings(spark, base_dir), "listings-staged")
     rejects = stored(listing_rejects(every), "listings-rejects")
     loaded = stored(every.where("url is not null and address is not null"), "listings")
     log.info("listings: %d loaded, %d rejected", loaded.count(), rejects.count())

@@ -20,7 +20,7 @@ from hearth.operators.percentiles import exact_percentiles
 from hearth.plans.fields import (PRICE_ADJUSTMENT_METRICS_SQL, PRICE_CHANGE_GAPS_SQL, price_adjustment_metrics,
                                  price_change_gaps, sql_haversine)
 from hearth.plans.listings import CANONICAL_CTE_SQL, canonical_listings
-from hearth.sources.store import stored
+from hearth.sources.store import staged
 
 DEFAULT_AS_OF = dt.date(2025, 7, 1)
 RADII = (1, 3, 5)
@@ -39,7 +39,7 @@ def neighbour_base(spark: SparkSession, base_dir: str) -> DataFrame:
 
     They are written once, since both sides of a neighbourhood read them.
     """
-    return stored(canonical_listings(spark, base_dir).select(*NEIGHBOUR_COLUMNS), "neighbours")
+    return staged(canonical_listings(spark, base_dir).select(*NEIGHBOUR_COLUMNS), "neighbours")
 
 
 def with_measures(base: DataFrame) -> DataFrame:
