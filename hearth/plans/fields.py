@@ -227,6 +227,34 @@ def price_change_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
                     F.array_max(gaps).alias("max_gap_days"))
 
 
+def area_prices(sales: DataFrame, as_of: dt.date) -> DataFrame:
+    """Sales of (town, type_group, sold_price, sold_date) per town and type group, with 'All' for totals.
+
+    Sales without a town count in totals over all towns only.
+    """
+    both = lambda c: F.explode(F.array_compact(F.array(F.col(c), F.lit("All")))).alias(c)
+    rows = sales.select(both("town"), "type_group", "sold_price", "sold_date").select("town", both("type_group"), "sold_price", "sold_date")
+    mean = lambda when: F.avg(F.when(when, F.col("sold_price")))
+    since = lambda n: F.col("sold_date") >= F.date_sub(F.lit(as_of), n)
+    areas = rows.groupBy("town", "type_group").agg(
+        F.count("*").alias("sales"), *[mean(since(n)).alias(f"avg_{n}d") for n in (30, 90, 180)],
+        mean(~since(30)).alias("avg_older"), F.avg("sold_price").alias("avg"))
+    market = areas.where("town = 'All'").select("type_group", F.col("avg").alias("market"))
+    older = F.nullif("avg_older", F.lit(0.0))
+    return areas.join(market, "type_group").select(
+        "town", "type_group", "sales", "avg_30d", "avg_90d", "avg_180d", "avg_older",
+        ((F.col("avg_30d") - F.col("avg_older")) / older * 100).alias("change_pct"),
+        (F.col("avg") / F.nullif("market", F.lit(0.0))).alias("market_ratio"))
+
+
+def area_price_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Recent sale prices per town and type group against older ones and the whole market."""
+    sold = clean_listings(read_table(spark, base_dir, "raw_listings"),
+                          ["address", "property_type", "price_changes"]).where("sold_price is not null")
+    return area_prices(sold.select(tx.town_of(F.col("address")).alias("town"), cat.property_type_group(F.col("property_type"))
+                                   .alias("type_group"), "sold_price", "sold_date"), DEFAULT_AS_OF)
+
+
 def monthly_sales_volume(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sales per town and calendar month, months without sales shown as zero."""
     c = clean_listings(_raw(spark, base_dir), ["address", "price_changes"])
@@ -453,3 +481,25 @@ WITH links AS (
 )
 SELECT r.url, r.crawled_at, coalesce(l.portal_link, '') AS portal_link
 FROM raw_listings r LEFT JOIN links l ON {sql_address_key('r.address')} = l.k"""
+
+AREA_PRICE_REPORT_SQL = "WITH " + CLEANED_CTE_SQL + """,
+sold AS (
+  SELECT lower(trim(regexp_extract(address, '([^,]*)$', 1))) AS town, sold_price, sold_date,
+         CASE WHEN coalesce(trim(property_type), '') = '' THEN 'Unknown'
+              WHEN lower(trim(property_type)) IN ('apartment', 'studio', 'duplex') THEN 'Apartment'
+              WHEN lower(trim(property_type)) IN ('semi-d', 'terrace', 'detached', 'end of terrace', 'bungalow', 'townhouse')
+              THEN 'House' ELSE 'Other' END AS type_group
+  FROM cleaned WHERE sold_price IS NOT NULL),
+rows AS (
+  SELECT * FROM sold WHERE town IS NOT NULL UNION ALL SELECT 'All', sold_price, sold_date, type_group FROM sold
+  UNION ALL SELECT town, sold_price, sold_date, 'All' FROM sold WHERE town IS NOT NULL
+  UNION ALL SELECT 'All', sold_price, sold_date, 'All' FROM sold),
+areas AS (
+  SELECT town, type_group, count(*) AS sales, avg(sold_price) FILTER (sold_date >= DATE '2025-06-01') AS avg_30d,
+         avg(sold_price) FILTER (sold_date >= DATE '2025-07-01' - 90) AS avg_90d,
+         avg(sold_price) FILTER (sold_date >= DATE '2025-07-01' - 180) AS avg_180d,
+         avg(sold_price) FILTER (sold_date < DATE '2025-06-01') AS avg_older, avg(sold_price) AS mean
+  FROM rows GROUP BY ALL)
+SELECT a.town, a.type_group, a.sales, a.avg_30d, a.avg_90d, a.avg_180d, a.avg_older,
+       (a.avg_30d - a.avg_older) / nullif(a.avg_older, 0) * 100 AS change_pct, a.mean / nullif(m.mean, 0) AS market_ratio
+FROM areas a JOIN areas m ON m.town = 'All' AND m.type_group = a.type_group"""

@@ -13,6 +13,7 @@ from hearth.functions import categories as cat
 from hearth.functions import text as tx
 from hearth.operators.percentiles import exact_percentiles
 from hearth.plans.listings import CANONICAL_CTE_SQL, CLEANED_CTE_SQL, canonical_listings, clean_listings
+from hearth.sources.store import staged, stored
 from hearth.sources.tables import RAW_LISTING_COLUMNS, RAW_LISTINGS, read_table
 
 PROFILE_COLUMNS = ["listing_id", "asking_price", "beds", "baths", "local_property_tax", "sold_price",
@@ -199,6 +200,49 @@ def median_imputation(spark: SparkSession, base_dir: str) -> DataFrame:
     return imputed_inputs(spark, base_dir)
 
 
+def fit_inputs(df: DataFrame, numeric: list[str], categorical: list[str]) -> DataFrame:
+    """What model inputs are filled and scaled by: one row per column.
+
+    Numeric columns have the median as ``fill``, and ``middle`` and ``spread`` (median and distance of the
+    quartiles) once filled; categorical ones their most frequent value (ties: the smallest) as ``most_frequent``.
+    """
+    quartiles = lambda rows: exact_percentiles(_unpivot_long(rows, numeric), "column_name", "v", QUARTILES)
+    medians = {r["column_name"]: r["quantiles"][1] for r in quartiles(df).collect()}
+    filled = df.select(*[F.coalesce(F.col(c).cast("double"), F.lit(medians.get(c, 0.0))).alias(c) for c in numeric])
+    fills = F.create_map(*[F.lit(x) for c in numeric for x in (c, medians.get(c, 0.0))])
+    q = F.col("quantiles")
+    numbers = quartiles(filled).select("column_name", F.element_at(fills, F.col("column_name")).alias("fill"),
+                                       q[1].alias("middle"), (q[2] - q[0]).alias("spread"))
+    texts = df.select(F.explode(F.create_map(*[x for c in categorical for x in (F.lit(c), F.col(c))])).alias("column_name", "v"))
+    counts = texts.where("v is not null").groupBy("column_name", "v").count()
+    frequent = counts.groupBy("column_name").agg(F.min(F.struct(-F.col("count"), "v"))["v"].alias("most_frequent"))
+    return numbers.unionByName(frequent, allowMissingColumns=True)
+
+
+def apply_inputs(df: DataFrame, fitted: DataFrame) -> DataFrame:
+    """Fill and scale the columns of ``df`` by the rows of :func:`fit_inputs`; others stay."""
+    rules = {r["column_name"]: r for r in fitted.collect()}  # a row per column
+    out = {}
+    for c, rule in rules.items():
+        if c in df.columns and rule["middle"] is not None:
+            out[c] = (F.coalesce(F.col(c).cast("double"), F.lit(rule["fill"])) - rule["middle"]) / (rule["spread"] or 1.0)
+        elif c in df.columns:
+            out[c] = F.coalesce(F.col(c), F.lit(rule["most_frequent"]))
+    return df.withColumns(out)
+
+
+def robust_model_inputs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Model inputs without gaps, scaled by median and quartiles, so that outliers don't matter.
+
+    Writes the table ``robust-model-inputs``, and as ``model-input-scales`` what new rows need to be treated alike.
+    """
+    columns = ["url", *IMPUTE_NUMERIC, *IMPUTE_CATEGORICAL, "sold_price"]
+    base = staged(canonical_listings(spark, base_dir).select(*columns), "model-inputs")
+    fitted = stored(fit_inputs(base, IMPUTE_NUMERIC, IMPUTE_CATEGORICAL), "model-input-scales")
+    numbers = base.withColumns({c: F.col(c).cast("double") for c in IMPUTE_NUMERIC})
+    return stored(apply_inputs(numbers, fitted), "robust-model-inputs")
+
+
 def approx_quantiles(df: DataFrame, group: str, col: str, probs: list[float],
                      accuracy: int = 10000) -> DataFrame:
     """Approximate quantiles per group (rank error <= n / accuracy) and the exact count."""
@@ -292,3 +336,12 @@ MEDIAN_IMPUTATION_SQL = "WITH " + CANONICAL_CTE_SQL + ",\nmed AS (SELECT " + ",
     ", ".join(f"coalesce(CAST({c} AS DOUBLE), m_{c}) AS {c}" for c in IMPUTE_NUMERIC) + \
     ", coalesce(property_type, 'Unknown') AS property_type, coalesce(energy_rating, 'Unknown') AS energy_rating, " \
     "sold_price FROM canonical, med"
+
+ROBUST_MODEL_INPUTS_SQL = "WITH " + CANONICAL_CTE_SQL + ",\nfilled AS (SELECT url, " + ", ".join(
+    f"coalesce(CAST({c} AS DOUBLE), (SELECT coalesce(median(CAST({c} AS DOUBLE)), 0) FROM canonical)) AS {c}"
+    for c in IMPUTE_NUMERIC) + ", " + ", ".join(
+    f"coalesce({c}, (SELECT {c} FROM canonical WHERE {c} IS NOT NULL GROUP BY {c} ORDER BY count(*) DESC, {c} LIMIT 1)) AS {c}"
+    for c in IMPUTE_CATEGORICAL) + ", sold_price FROM canonical)\nSELECT url, " + ", ".join(
+    f"({c} - (SELECT median({c}) FROM filled)) / (SELECT CASE WHEN x = 0 THEN 1 ELSE x END FROM "
+    f"(SELECT quantile_cont({c}, 0.75) - quantile_cont({c}, 0.25) AS x FROM filled)) AS {c}"
+    for c in IMPUTE_NUMERIC) + f", {', '.join(IMPUTE_CATEGORICAL)}, sold_price FROM filled"
