@@ -27,9 +27,10 @@ from hearth.llm.common import portions, read_table
 # The split pattern that belongs to the rank file's vocabulary.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# No match of the pattern continues from a visible character into white space,
-# so a long text can be cut there without changing any token.
-CUT = re.compile(r"(?<=\S)(?=\s)")
+# No match of the pattern continues from a visible character into white space, so a long
+# text can be cut there without changing any token. Python counts the characters 1C to 1F as
+# white space and the pattern does not, so only common spaces are looked for.
+CUT = re.compile(r"(?<=\S)(?=[ \t\r\n])")
 PIECE_CHARS = 1 << 16
 
 

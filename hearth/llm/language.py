@@ -196,6 +196,8 @@ def identify(docs: DataFrame, network: Network | None, text: str = "text", into:
                 [languages, pa.array(np.clip(pooled[rows, best], 0, 1)), pa.array(leads[rows, best])],
                 ["lang", "score", "agreement"])
 
+    # Spark copies a deterministic function into every place that uses its result, and runs it in each.
+    label = label.asNondeterministic()
     nothing = F.struct(F.lit(UNKNOWN).alias("lang"), F.lit(0.0).alias("score"), F.lit(0.0).alias("agreement"))
     if network is None:
         return docs.withColumn(into, nothing)

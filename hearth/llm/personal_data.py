@@ -19,7 +19,9 @@ from __future__ import annotations
 
 import re
 import zlib
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -77,11 +79,13 @@ def entities(text: str) -> list[tuple[int, str, int]]:
 
 def surroundings(text: str, spans: list[tuple[int, str, int]]) -> list[dict]:
     """The words near each entity, with a digest of all that is near."""
-    out = []
+    out, starts = [], [s for s, _, _ in spans]
+    reach = list(accumulate((e for _, _, e in spans), max))  # how far the spans up to each one go
+    free = lambda m: not (before := bisect_left(starts, m.end())) or reach[before - 1] <= m.start()
     for start, _, end in spans:
         before = list(TERM.finditer(text, max(0, start - NEAR_CHARS), start))[-NEAR_WORDS:]
         after = list(TERM.finditer(text, end, min(len(text), end + NEAR_CHARS)))[:NEAR_WORDS]
-        near = [m for m in before + after if not any(s < m.end() and m.start() < e for s, _, e in spans)]
+        near = [m for m in before + after if free(m)]
         context = zlib.crc32(" ".join(m[0].lower() for m in near).encode())
         out += [{"entity": text[start:end], "term": m[0].lower(), "context": context} for m in near]
     return out
