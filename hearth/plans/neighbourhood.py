@@ -78,11 +78,15 @@ def long_rows(wide: DataFrame, items: list[Column]) -> DataFrame:
     return wide.select("url", F.explode(F.array(*items)).alias("x")).select("url", "x.*")
 
 
+def quantile_of(values: Column, share: float) -> Column:
+    """Quantile of an array without NULLs, interpolated between neighbours; NULL if it is empty."""
+    ordered, place = F.array_sort(values), (F.size(values) - 1) * F.lit(share)
+    low, high = (F.get(ordered, side(place).cast("int")) for side in (F.floor, F.ceil))
+    return (low + (high - low) * (place - F.floor(place))).cast("double")
+
+
 def median_of(values: Column) -> Column:
-    """Median of an array without NULLs; NULL if it is empty."""
-    ordered, n = F.array_sort(values), F.size(values)
-    middle = lambda place: F.get(ordered, F.floor(place).cast("int"))
-    return ((middle((n - 1) / 2) + middle(n / 2)) / 2.0).cast("double")
+    return quantile_of(values, MEDIAN)
 
 
 # ---------------------------------------------------------------- window metrics
