@@ -1,9 +1,4 @@
-"""Radius join: every (subject, neighbour) pair within ``max_km`` by haversine.
-
-A bare ``haversine <= r`` join predicate has no equality key, so Spark would
-plan a nested-loop or cartesian join. Instead both sides get grid-cell keys and
-the join is an equi-join on (band, cell) with the exact distance as a residual
-filter:
+"""Grid-cell keys by which everything within some km of a point can be found with an equi-join.
 
 * latitude bands of height ``h`` a little over ``max_km`` of latitude, so any
   pair within range lies in the same or an adjacent band;
@@ -12,20 +7,18 @@ filter:
   in bands ``c-1 .. c+1`` (it grows towards the poles; near a pole a band is a
   single cell). Cells wrap at the date line.
 
-Subjects carry their one home key; neighbours are expanded to the 3 x 3 keys
-around them (fewer near the poles) with ``explode``. The answer equals the all-pairs answer
-for any coordinates, while work is proportional to the pairs that are close.
-Hot cells (a dense city centre) are split into salted sub-cells.
+Subjects carry their one home key; neighbours go to the 3 x 3 keys around them (fewer
+near the poles). Exact distances are measured where they meet.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hearth.functions.geo import EARTH_RADIUS_KM, haversine_km
+from hearth.functions.geo import EARTH_RADIUS_KM
 
 KM_PER_DEGREE = EARTH_RADIUS_KM * math.pi / 180.0
 _SAFETY = 1.001
@@ -67,84 +60,3 @@ def around_keys(lat: Column, lon: Column, max_km: float) -> Column:
                            lambda d: F.struct(c.alias("band"), F.pmod(k + d, n).alias("cell")))
 
     return F.array_distinct(F.flatten(F.transform(bands, per_band)))
-
-
-# Columns of the subject's home grid key kept on every pair. Grouping by them
-# (plus the subject id) is satisfied by the join's own hash partitioning, so
-# per-subject aggregates run in the join stage without another shuffle.
-PAIR_KEYS = ["_gband", "_gcell", "_gsalt"]
-
-
-def hot_cell_salts(subjects: DataFrame, s_lat: str, s_lon: str, max_km: float,
-                   max_per_task: int) -> dict[tuple[int, int], int]:
-    """Split counts for cells holding more than ``max_per_task`` subjects.
-
-    Only cells over the limit come back, so the result has at most
-    (subjects / max_per_task) entries.
-    """
-    key = home_key(F.col(s_lat), F.col(s_lon), max_km)
-    counts = (subjects.where(F.col(s_lat).isNotNull() & F.col(s_lon).isNotNull())
-              .select(key.alias("k")).groupBy("k").count()
-              .where(F.col("count") > max_per_task).collect())
-    return {(r["k"]["band"], r["k"]["cell"]): -(-r["count"] // max_per_task) for r in counts}
-
-
-def _salt_lookup(salts: dict[tuple[int, int], int], band: Column, cell: Column) -> Column:
-    if not salts:
-        return F.lit(1)
-    m = F.create_map(*[x for (b, c), n in salts.items()
-                       for x in (F.lit(f"{b}:{c}"), F.lit(int(n)))])
-    return F.coalesce(F.try_element_at(m, F.concat_ws(":", band, cell)), F.lit(1))
-
-
-def radius_join(subjects: DataFrame, neighbours: DataFrame, max_km: float,
-                s_lat: str, s_lon: str, n_lat: str, n_lon: str,
-                km_col: str = "km", subject_id: str | None = None,
-                max_per_task: int | None = None, num_partitions: int | None = None) -> DataFrame:
-    """Inner join of subjects and neighbours within ``max_km``; adds ``km_col``.
-
-    Subjects keep their single home cell; each neighbour is copied to the cells
-    around it. All pairs of one subject therefore meet in one join partition,
-    and the output keeps the subject's key in :data:`PAIR_KEYS`.
-
-    With ``max_per_task`` (and ``subject_id``), cells holding more subjects
-    than that are split into salted sub-cells: subjects are spread over the
-    salts by a hash of their id and the neighbours of that cell are copied to
-    each salt, so a hot city centre is worked on by many tasks.
-    ``num_partitions`` (default ``spark.sql.shuffle.partitions``) sets how
-    many tasks share the cells. Column names of the two sides must not
-    collide. Rows with a NULL coordinate never match.
-    """
-    salts = {}
-    if max_per_task and subject_id:
-        salts = hot_cell_salts(subjects, s_lat, s_lon, max_km, max_per_task)
-    s = (subjects.where(F.col(s_lat).isNotNull() & F.col(s_lon).isNotNull())
-         .withColumn("_hk", home_key(F.col(s_lat), F.col(s_lon), max_km)))
-    s = s.select("*", F.col("_hk.band").alias("_gband"), F.col("_hk.cell").alias("_gcell")).drop("_hk")
-    n_salt = _salt_lookup(salts, F.col("_gband"), F.col("_gcell"))
-    salt = F.pmod(F.xxhash64(F.col(subject_id)), n_salt) if (salts and subject_id) else F.lit(0).cast("long")
-    s = s.withColumn("_gsalt", salt.cast("long"))
-    n = (neighbours.where(F.col(n_lat).isNotNull() & F.col(n_lon).isNotNull())
-         .withColumn("_nk", F.explode(around_keys(F.col(n_lat), F.col(n_lon), max_km))))
-    n = n.select("*", F.col("_nk.band").alias("_nb"), F.col("_nk.cell").alias("_nc")).drop("_nk")
-    if salts:
-        n = n.withColumn("_ns", F.explode(F.sequence(F.lit(0).cast("long"),
-                                                      (_salt_lookup(salts, F.col("_nb"), F.col("_nc")) - 1).cast("long"))))
-    else:
-        n = n.withColumn("_ns", F.lit(0).cast("long"))
-    # Both sides are hash-partitioned on the cell key with an explicit count.
-    # The inputs are small next to the pairs they produce, so partitions sized
-    # by input bytes (a broadcast, or adaptive coalescing) would leave the
-    # whole pair evaluation to a few tasks; a fixed count spreads the cells
-    # over all tasks, and the pairs come out partitioned by the subject's cell,
-    # which per-subject aggregation reuses without another shuffle.
-    parts = num_partitions or int(subjects.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    s = s.repartition(parts, "_gband", "_gcell", "_gsalt")
-    n = n.repartition(parts, "_nb", "_nc", "_ns")
-    cond = ((F.col("_gband") == F.col("_nb")) & (F.col("_gcell") == F.col("_nc"))
-            & (F.col("_gsalt") == F.col("_ns")))
-    joined = s.hint("shuffle_hash").join(n, cond, "inner")
-    km = haversine_km(F.col(s_lat), F.col(s_lon), F.col(n_lat), F.col(n_lon))
-    return (joined.withColumn(km_col, km)
-            .where(F.col(km_col) <= F.lit(float(max_km)))
-            .drop("_nb", "_nc", "_ns"))

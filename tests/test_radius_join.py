@@ -1,4 +1,4 @@
-"""The grid radius join finds exactly the pairs a brute-force scan finds."""
+"""The grid brings together exactly the pairs a brute-force scan finds."""
 
 from __future__ import annotations
 
@@ -6,7 +6,8 @@ import math
 import random
 
 from hearth.functions.geo import EARTH_RADIUS_KM
-from hearth.operators.radius import radius_join
+from hearth.operators import nearby
+from hearth.operators.nearby import Metric
 
 
 def _haversine(a, b):
@@ -32,15 +33,19 @@ def _points(seed):
     return pts
 
 
-def test_grid_join_equals_brute_force(spark):
+def pairs(spark, pts, r):
+    """(subject, neighbour) within r km, read from each subject's counts by neighbour id."""
+    rows = [(str(i), lat, lon) for i, (lat, lon) in enumerate(pts)]
+    df = spark.createDataFrame(rows, "id string, latitude double, longitude double")
+    found = nearby.nearby(df, df, {"ids": Metric("counts", r, by="id")}, key="id").collect()
+    return {(int(x.id), int(n)) for x in found for n in x.ids}
+
+
+def test_grid_join_equals_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(nearby, "SUBJECTS_PER_TASK", 20)
     pts = _points(7)
-    rows = [(i, lat, lon) for i, (lat, lon) in enumerate(pts)]
-    df = spark.createDataFrame(rows, "id long, lat double, lon double")
-    s = df.select(df.id.alias("sid"), df.lat.alias("slat"), df.lon.alias("slon"))
-    n = df.select(df.id.alias("nid"), df.lat.alias("nlat"), df.lon.alias("nlon"))
     for r in (1.0, 5.0, 30.0):
-        got = {(x.sid, x.nid) for x in radius_join(s, n, r, "slat", "slon", "nlat", "nlon",
-                                                   subject_id="sid", max_per_task=20).collect()}
+        got = pairs(spark, pts, r)
         want = {(i, j) for i, a in enumerate(pts) for j, b in enumerate(pts)
                 if None not in a and None not in b and _haversine(a, b) <= r - 1e-9}
         near_edge = {(i, j) for i, a in enumerate(pts) for j, b in enumerate(pts)
@@ -48,18 +53,14 @@ def test_grid_join_equals_brute_force(spark):
         assert want <= got and got - want <= near_edge
 
 
-def test_pairs_do_not_depend_on_partition_count(spark):
+def test_pairs_do_not_depend_on_how_cells_are_split(spark, monkeypatch):
     pts = _points(11)
-    df = spark.createDataFrame([(i, a, b) for i, (a, b) in enumerate(pts)], "id long, lat double, lon double")
-    s = df.select(df.id.alias("sid"), df.lat.alias("slat"), df.lon.alias("slon"))
-    n = df.select(df.id.alias("nid"), df.lat.alias("nlat"), df.lon.alias("nlon"))
-    one = radius_join(s, n, 5.0, "slat", "slon", "nlat", "nlon", num_partitions=1).select("sid", "nid")
-    many = radius_join(s.repartition(7), n.repartition(5), 5.0, "slat", "slon", "nlat", "nlon",
-                       num_partitions=13).select("sid", "nid")
-    assert sorted(map(tuple, one.collect())) == sorted(map(tuple, many.collect()))
+    whole = pairs(spark, pts, 5.0)
+    monkeypatch.setattr(nearby, "SUBJECTS_PER_TASK", 7)
+    assert pairs(spark, pts, 5.0) == whole
 
 
-def test_radius_join_plan_has_no_all_pairs_join(spark, sf0001):
+def test_plan_has_no_all_pairs_join(spark, sf0001):
     from hearth.plans import neighbourhood
 
     base = neighbourhood.neighbour_base(spark, sf0001)
