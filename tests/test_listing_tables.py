@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 import base64
-import glob
 
 import pytest
 from pyspark.sql import functions as F
 
 from hearth.plans import extraction, listings
-from hearth.session import work_path
+from hearth.sources.store import Table
 from hearth.sources.tables import RAW_LISTING_COLUMNS
 
 
@@ -53,11 +52,11 @@ def test_pictures_are_encoded_and_cut_ones_marked(spark, tmp_path):
     (listings.listing_enrich_load, "listings", "listings-rejects"),
     (extraction.trait_score_parse, "trait-scores", "trait-scores-rejects")])
 def test_jobs_write_their_table_and_rejects(spark, odd, job, table, rejects):
-    versions = lambda name: set(glob.glob(work_path(spark, f"tables/{name}/*")))
-    before = {name: versions(name) for name in (table, rejects)}
+    tables = {name: Table(spark, name) for name in (table, rejects)}
+    version = lambda name: tables[name].entries()[-1]["number"] if tables[name].entries() else -1
+    before = {name: version(name) for name in tables}
     rows = job(spark, odd).count()
-    new = {name: versions(name) - before[name] for name in (table, rejects)}
-    count = {name: spark.read.parquet(*paths).count() for name, paths in new.items()}
-    assert all(len(paths) == 1 for paths in new.values())
+    assert all(version(name) == before[name] + 1 for name in tables)
+    count = {name: found.read().count() for name, found in tables.items()}
     assert rows == count[table] + (count[rejects] if table == "listings" else 0)
     assert count[rejects] > 0
