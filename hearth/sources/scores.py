@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 # The five traits every image-comparison response scores, 1..10.
 TRAITS = ["kerb_appeal", "interior_condition", "natural_light", "modern_finish", "garden_quality"]
 
-SCORE_SCHEMA = "map<string, struct<" + ", ".join(f"{t}:int" for t in TRAITS) + ">>"
+SCORE_SCHEMA = "map<string, struct<" + ", ".join(f"{t}:string" for t in TRAITS) + ">>"
 
 
 def unfence(body: Column) -> Column:
@@ -21,11 +21,17 @@ def parse_scores(body: Column) -> Column:
     return F.from_json(unfence(body), SCORE_SCHEMA)
 
 
+def whole_number(text: Column) -> Column:
+    """Scores are read as text, since some are written "7" or 7.0; anything but a whole number is NULL."""
+    number = text.try_cast("double")
+    return F.when(number == F.floor(number), number.try_cast("int"))
+
+
 def score_rows(responses: DataFrame) -> DataFrame:
     """One row per (response, property) with the five traits."""
     parsed = responses.select("response_id", parse_scores(F.col("body")).alias("m")).where(F.col("m").isNotNull())
     return (parsed.select("response_id", F.explode("m").alias("property_name", "s"))
-            .select("response_id", "property_name", *[F.col("s")[t].alias(t) for t in TRAITS]))
+            .select("response_id", "property_name", *[whole_number(F.col("s")[t]).alias(t) for t in TRAITS]))
 
 
 def score_rejects(responses: DataFrame) -> DataFrame:

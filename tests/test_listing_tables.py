@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hearth.plans import extraction, listings
+from hearth.sources import scores
 from hearth.sources.store import Table
 from hearth.sources.tables import RAW_LISTING_COLUMNS
 
@@ -47,6 +48,13 @@ def test_pictures_are_encoded_and_cut_ones_marked(spark, tmp_path):
     assert all(base64.b64decode(got[i].image_base64) == files[i - 1][2] for i in got)
 
 
+def test_scores_are_whole_numbers_however_written(spark):
+    # A response made up for the test.
+    body = '{"a-1": {"kerb_appeal": 7, "interior_condition": 7.0, "natural_light": "7", "modern_finish": 7.5}}'
+    rows = spark.createDataFrame([(1, body)], "response_id long, body string")
+    assert [tuple(r) for r in scores.score_rows(rows).collect()] == [(1, "a-1", 7, 7, 7, None, None)]
+
+
 @pytest.mark.parametrize("job, table, rejects", [
     (listings.listing_ingest_clean, "cleaned-listings", "cleaned-listings-rejects"),
     (listings.listing_enrich_load, "listings", "listings-rejects"),
