@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from hearth.operators import nearby
@@ -81,3 +82,23 @@ def test_without_rows(spark):
     metrics = {"n": Metric("count", 1), "mean": Metric("mean", 1, "price")}
     assert [tuple(r) for r in nearby.nearby(table, table.limit(0), metrics).collect()] == [("a", 0, None)]
     assert nearby.nearby(table.limit(0), table, metrics).count() == 0
+
+
+def test_copies_of_neighbours_do_not_grow_with_the_square(spark, monkeypatch):
+    monkeypatch.setattr(nearby, "SUBJECTS_PER_TASK", 1)
+    places = spark.range(600).selectExpr("id as subject", "50 + id % 7 / 1e4 as latitude", "5 + id % 11 / 1e4 as longitude")
+
+    def counted(subjects, neighbours):
+        return pa.table({"subjects": [len(subjects)], "neighbours": [len(neighbours)]})
+
+    tasks = nearby.by_cell(places, places.drop("subject"), 5, counted, "subjects bigint, neighbours bigint").collect()
+    assert sum(t.subjects for t in tasks) == 600
+    assert sum(t.neighbours for t in tasks) <= 40 * 600
+
+
+def test_equal_values_have_their_own_mean_and_no_variance(spark):
+    near = [(f"a{i}", 1.0, 1.0 + i / 1e4, 85.37, None, None) for i in range(7)]
+    far = [(f"b{i}", 2.0, 1.0 + i / 1e4, 0.1, None, None) for i in range(3)] + [("c", 1.06, 1.0, 3123.77, None, None)]
+    table = spark.createDataFrame(near + far, SCHEMA)
+    found = nearby.nearby(table, table, {"mean": Metric("mean", 5, "price"), "variance": Metric("variance", 5, "price")}).collect()
+    assert {tuple(r) for r in found if r.url != "c"} == {(row[0], row[3], 0.0) for row in near + far[:3]}
