@@ -102,3 +102,18 @@ def test_equal_values_have_their_own_mean_and_no_variance(spark):
     table = spark.createDataFrame(near + far, SCHEMA)
     found = nearby.nearby(table, table, {"mean": Metric("mean", 5, "price"), "variance": Metric("variance", 5, "price")}).collect()
     assert {tuple(r) for r in found if r.url != "c"} == {(row[0], row[3], 0.0) for row in near + far[:3]}
+
+
+def test_parts_of_a_dense_cell_lie_close_together(spark, monkeypatch):
+    monkeypatch.setattr(nearby, "SUBJECTS_PER_TASK", 50)
+    rng = np.random.default_rng(3)
+    rows = [(i, 53.34 + float(a), -6.26 + float(b)) for i, (a, b) in enumerate(rng.uniform(0, 0.04, (600, 2)))]
+    homes = spark.createDataFrame(rows, "subject long, latitude double, longitude double")
+
+    def work(subjects, neighbours):
+        span = np.ptp(subjects["latitude"].to_numpy())
+        return pa.table({"subject": subjects["subject"], "span": np.full(len(subjects), span)})
+
+    found = nearby.by_cell(homes, homes, 5, work, "subject long, span double").collect()
+    assert sorted(r["subject"] for r in found) == list(range(600))
+    assert max(r["span"] for r in found) < 0.025
