@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import random
+import time
 
 from pyspark.sql import functions as F
 
@@ -90,3 +91,14 @@ def test_staged_copies_can_be_removed(spark):
     path = copy.select(F.input_file_name()).first()[0]
     remove_staged(spark)
     assert "staged/five" in path and not __import__("os").path.exists(path.removeprefix("file://"))
+
+
+def test_copies_leave_no_shuffled_data(spark):
+    disk = spark._jsc.sc().env().blockManager().diskBlockManager()
+    shuffled = lambda: disk.getAllFiles().mkString("\n").count("shuffle_")
+    before = shuffled()
+    rows = staged(spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count(), "shuffled")
+    ends = time.monotonic() + 10
+    while shuffled() > before and time.monotonic() < ends:  # executors delete them in the background
+        time.sleep(0.1)
+    assert shuffled() <= before and rows.count() == 7
