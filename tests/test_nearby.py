@@ -117,3 +117,15 @@ def test_parts_of_a_dense_cell_lie_close_together(spark, monkeypatch):
     found = nearby.by_cell(homes, homes, 5, work, "subject long, span double").collect()
     assert sorted(r["subject"] for r in found) == list(range(600))
     assert max(r["span"] for r in found) < 0.025
+
+
+def test_places_on_the_circle_are_told_apart_exactly():
+    rng = np.random.default_rng(5)
+    angle, away = rng.uniform(0, 2 * np.pi, 3000), 5 * (1 + rng.normal(size=3000) * 1e-8)
+    table = pa.table({"latitude": 53 + np.sin(angle) * away / 111.19, "longitude": -6 + np.cos(angle) * away / 66.92})
+    around = nearby.Neighbours(nearby.columns(table, {"latitude", "longitude"}))
+    homes = nearby.columns(pa.table({"latitude": [53.0, 53.01], "longitude": [-6.0, -6.0]}), {"latitude", "longitude"})
+    area, everything = nearby.Area(homes, around, {"n": Metric("count", 5)}), np.arange(3000)
+    pairs = np.stack([area.near(np.full(3000, i), everything) for i in range(2)])
+    assert 0 < pairs[0].sum() < 3000
+    assert (area.all_near(np.arange(2), everything) == pairs).all()
