@@ -129,3 +129,10 @@ def test_places_on_the_circle_are_told_apart_exactly():
     pairs = np.stack([area.near(np.full(3000, i), everything) for i in range(2)])
     assert 0 < pairs[0].sum() < 3000
     assert (area.all_near(np.arange(2), everything) == pairs).all()
+
+
+def test_kept_columns_travel_with_their_subject(spark):
+    table = spark.createDataFrame([("a", 1.0, 1.0, 5.0, None, "flat"), ("b", None, None, 7.0, None, None)], SCHEMA)
+    found = nearby.nearby(table, table, {"n": Metric("count", 1)}, keep=["kind", "price", "latitude"])
+    assert found.columns == ["url", "kind", "price", "latitude", "n"]
+    assert {tuple(r) for r in found.collect()} == {("a", "flat", 5.0, 1.0, 1), ("b", None, 7.0, None, 0)}
